@@ -320,6 +320,30 @@ def email_activity(spark: SparkSession, source_dir: str, target_root: str | None
     return _build_one(spark, source_dir, EMAIL_ACTIVITY, target_root)
 
 
+BUILD_RUN = "build"
+RUN_COLUMN = "run_id"
+
+
+def write_run(df: DataFrame, path: str, run_id: str, replace_all: bool = False) -> None:
+    """Write one run's rows as the ``run_id=<run_id>`` partition of a model table.
+
+    A full build replaces the whole table; a refresh overwrites only its own
+    partition, so retrying a run rewrites the same rows instead of adding them
+    twice.
+    """
+    out = df.withColumn(RUN_COLUMN, F.lit(run_id))
+    writer = out.write.mode("overwrite").partitionBy(RUN_COLUMN)
+    if not replace_all:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def read_model(spark: SparkSession, root: str, model: Model, with_run: bool = False) -> DataFrame:
+    """A stored model table with its declared columns (run partition hidden unless asked)."""
+    df = spark.read.parquet(table_path(root, model.name))
+    return df.select(*model.column_names, *([RUN_COLUMN] if with_run else []))
+
+
 def write_models(campaign_parsed: DataFrame, activity_parsed: DataFrame, target_root: str,
                  strict: bool = True) -> dict[str, str]:
     """Full build: write all eight tables under ``target_root``, replacing earlier versions.
@@ -329,15 +353,16 @@ def write_models(campaign_parsed: DataFrame, activity_parsed: DataFrame, target_
     Returns the path of each table.
     """
     spark = campaign_parsed.sparkSession
-    staging = table_path(target_root, "_campaign_wide")
+    staging = table_path(target_root, f"_runs/{BUILD_RUN}/campaign_wide")
     replace_table(campaign_wide(campaign_parsed, strict), staging)
     wide = spark.read.parquet(staging)
     paths = {}
     for model in CAMPAIGN_MODELS:
         paths[model.name] = table_path(target_root, model.name)
-        replace_table(model_from_wide(wide, model), paths[model.name])
+        write_run(model_from_wide(wide, model), paths[model.name], BUILD_RUN, replace_all=True)
     paths[EMAIL_ACTIVITY.name] = table_path(target_root, EMAIL_ACTIVITY.name)
-    replace_table(build_model(activity_parsed, EMAIL_ACTIVITY, strict), paths[EMAIL_ACTIVITY.name])
+    write_run(build_model(activity_parsed, EMAIL_ACTIVITY, strict), paths[EMAIL_ACTIVITY.name],
+              BUILD_RUN, replace_all=True)
     return paths
 
 
