@@ -224,15 +224,16 @@ def model_columns(model: Model, doc: Column, payload: Column, strict: bool = Tru
     return [c.alias(n) for n, c in named_model_columns(model, doc, payload, strict)]
 
 
-def distinct_by_key(df: DataFrame, model: Model) -> DataFrame:
-    """One row per content key.
+def distinct_by_key(df: DataFrame, model: Model, per: str | None = None) -> DataFrame:
+    """One row per content key (per key and ``per`` value, when given).
 
     Rows that share a key share their content, so any row of the group is the
     group; a hash aggregate on the bigint key with partial aggregation is the
     cheapest exact way to say that.
     """
     attrs = [F.first(c.name).alias(c.name) for c in model.columns]
-    return df.groupBy(model.key).agg(*attrs).select(*model.column_names)
+    keys = [model.key] + ([per] if per else [])
+    return df.groupBy(*keys).agg(*attrs).select(*model.column_names)
 
 
 def build_model(parsed: DataFrame, model: Model, strict: bool = True) -> DataFrame:
@@ -241,7 +242,7 @@ def build_model(parsed: DataFrame, model: Model, strict: bool = True) -> DataFra
     return distinct_by_key(typed, model) if model.dimension else typed
 
 
-def campaign_wide(parsed: DataFrame, strict: bool = True) -> DataFrame:
+def campaign_wide(parsed: DataFrame, strict: bool = True, extra: list[str] | None = None) -> DataFrame:
     """Every column of the seven campaign tables in one projection, named ``<table>__<column>``.
 
     Materialising this once lets a full build or a refresh parse the raw JSON
@@ -250,12 +251,16 @@ def campaign_wide(parsed: DataFrame, strict: bool = True) -> DataFrame:
     cols = [c.alias(f"{model.name}__{name}")
             for model in CAMPAIGN_MODELS
             for name, c in named_model_columns(model, F.col("doc"), F.col("payload"), strict)]
-    return parsed.select(*cols)
+    return parsed.select(*cols, *(extra or []))
 
 
-def model_from_wide(wide: DataFrame, model: Model) -> DataFrame:
-    typed = wide.select(*[F.col(f"{model.name}__{n}").alias(n) for n in model.column_names])
-    return distinct_by_key(typed, model) if model.dimension else typed
+def model_from_wide(wide: DataFrame, model: Model, per: str | None = None) -> DataFrame:
+    """One model table from the wide projection; ``per`` keeps dimensions distinct per unit."""
+    typed = wide.select(*[F.col(f"{model.name}__{n}").alias(n) for n in model.column_names],
+                        *([per] if per else []))
+    if model.dimension:
+        return distinct_by_key(typed, model, per)
+    return typed.select(*model.column_names)
 
 
 def empty_model(spark: SparkSession, model: Model) -> DataFrame:
