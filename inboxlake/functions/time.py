@@ -20,13 +20,30 @@ def _col(c: Column | str) -> Column:
 
 
 def millis_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds to the UTC wall clock as ``timestamp_ntz``."""
-    return F.timestamp_add("MILLISECOND", _col(ms), F.expr(_EPOCH))
+    """Epoch milliseconds to the UTC wall clock as ``timestamp_ntz``.
+
+    Built as the epoch plus a day-time interval, which never consults a zone.
+    """
+    days = F.floor(_col(ms) / F.lit(86_400_000))
+    rest = ((_col(ms) - days * F.lit(86_400_000)) / F.lit(1000)).cast("decimal(18,3)")
+    return F.expr(_EPOCH) + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 of a UTC ``timestamp_ntz``, as a double."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts)) / F.lit(1_000_000.0)
+    """Seconds since 1970-01-01 of a UTC ``timestamp_ntz``, as a double.
+
+    Computed from the date and clock fields, so daylight-saving rules of the
+    session time zone cannot shift it.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("double")
+    clock = F.hour(t) * 3600 + F.minute(t) * 60
+    return days * F.lit(86400.0) + clock.cast("double") + F.extract(F.lit("SECOND"), t).cast("double")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds, for ``timestamp_ntz`` values, zone-free."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def api_time_text(ts: Column | str) -> Column:
@@ -81,5 +98,5 @@ def window_bounds(as_of: Column | str, month_diff: Column | str) -> tuple[Column
     start_date = F.add_months(first_of_month, -_col(month_diff))
     next_date = F.add_months(first_of_month, 1 - _col(month_diff))
     start = start_date.cast("timestamp_ntz")
-    end = F.timestamp_add("SECOND", F.lit(-1), next_date.cast("timestamp_ntz"))
+    end = next_date.cast("timestamp_ntz") - F.expr("INTERVAL '1' SECOND")
     return start, end

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inboxlake.functions.time import epoch_seconds, millis_to_timestamp
+from inboxlake.functions.time import epoch_seconds, millis_to_timestamp, seconds_between
 from inboxlake.operators.events import activity_rows, canonical_address, events
 from inboxlake.sources.sync import read_sync
 
@@ -179,7 +179,7 @@ def sessionize(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
     timed = ev.where(F.col("event_time").isNotNull())
     w = Window.partitionBy("email_id").orderBy("event_time")
     prev = F.lag("event_time").over(w)
-    gap = F.timestamp_diff("SECOND", prev, F.col("event_time"))
+    gap = seconds_between(prev, F.col("event_time"))
     starts = timed.withColumn(
         "_start", F.when(prev.isNull() | (gap > gap_minutes * 60), F.lit(1)).otherwise(F.lit(0)))
     numbered = starts.withColumn(

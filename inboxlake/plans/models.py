@@ -345,7 +345,8 @@ def write_run(df: DataFrame, path: str, run_id: str, replace_all: bool = False)
 
 def read_model(spark: SparkSession, root: str, model: Model, with_run: bool = False) -> DataFrame:
     """A stored model table with its declared columns (run partition hidden unless asked)."""
-    df = spark.read.parquet(table_path(root, model.name))
+    schema = f"{model.ddl()}, {RUN_COLUMN} string"
+    df = spark.read.schema(schema).parquet(table_path(root, model.name))
     return df.select(*model.column_names, *([RUN_COLUMN] if with_run else []))
 
 

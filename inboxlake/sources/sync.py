@@ -34,6 +34,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files yield fewer splits than that.
+
+    JSON parsing is the costly step of every job over raw records. A table
+    stored as a few large row groups would otherwise be parsed by a few tasks;
+    a round-robin repartition of the raw text fixes that. A large table already
+    has more splits than cores, and is left alone, so no shuffle is added at
+    scale.
+    """
+    spark = df.sparkSession
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if splits < cores else df
+
+
 def payload_of(doc: Column, envelope_key: str | None = ENVELOPE_PAYLOAD) -> Column:
     """The payload of an envelope; a bare record (no envelope key) is its own payload."""
     if envelope_key is None:
@@ -57,4 +75,4 @@ def with_envelope(raw: DataFrame, json_col: str = "json_data",
 def read_sync(spark: SparkSession, source_dir: str, name: str,
               envelope_key: str | None = ENVELOPE_PAYLOAD) -> DataFrame:
     """A sync table with its envelope parsed (see :func:`with_envelope`)."""
-    return with_envelope(read_table(spark, source_dir, name), envelope_key=envelope_key)
+    return with_envelope(spread(read_table(spark, source_dir, name)), envelope_key=envelope_key)
