@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inboxlake.functions.time import epoch_seconds, millis_to_timestamp, seconds_between
+from inboxlake.functions.time import epoch_seconds, millis_to_timestamp
 from inboxlake.operators.events import activity_rows, canonical_address, events
 from inboxlake.sources.sync import read_sync
 
@@ -175,16 +175,34 @@ def send_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessionize(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per subscriber: a gap over ``gap_minutes`` starts a new one."""
-    timed = ev.where(F.col("event_time").isNotNull())
-    w = Window.partitionBy("email_id").orderBy("event_time")
-    prev = F.lag("event_time").over(w)
-    gap = seconds_between(prev, F.col("event_time"))
-    starts = timed.withColumn(
-        "_start", F.when(prev.isNull() | (gap > gap_minutes * 60), F.lit(1)).otherwise(F.lit(0)))
-    numbered = starts.withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("email_id", "_session").agg(
+    """Sessions per subscriber: a gap over ``gap_minutes`` starts a new one.
+
+    A subscriber may hold a large share of all events, so sessions are found in
+    two levels. First within each (subscriber, clock hour), which spreads one
+    subscriber's events over many tasks; then the per-hour session summaries,
+    far fewer rows, are stitched per subscriber with the same gap rule. The
+    final session of every event is joined back and aggregated.
+    """
+    gap = gap_minutes * 60
+    timed = ev.where(F.col("event_time").isNotNull()) \
+        .withColumn("_t", epoch_seconds("event_time")) \
+        .withColumn("_hour", F.floor(F.col("_t") / 3600))
+    running = Window.unboundedPreceding, Window.currentRow
+    w1 = Window.partitionBy("email_id", "_hour").orderBy("_t")
+    prev = F.lag("_t").over(w1)
+    local = timed.withColumn("_starts", F.when(prev.isNull() | (F.col("_t") - prev > gap), 1)
+                             .otherwise(0)) \
+        .withColumn("_local", F.sum("_starts").over(w1.rowsBetween(*running)))
+    pieces = local.groupBy("email_id", "_hour", "_local").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"))
+    w2 = Window.partitionBy("email_id").orderBy("_start", "_hour", "_local")
+    prev_end = F.lag("_end").over(w2)
+    stitched = pieces.withColumn(
+        "_starts", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap), 1).otherwise(0)) \
+        .withColumn("_session", F.sum("_starts").over(w2.rowsBetween(*running))) \
+        .select("email_id", "_hour", "_local", "_session")
+    assigned = local.join(stitched, ["email_id", "_hour", "_local"])
+    return assigned.groupBy("email_id", "_session").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
