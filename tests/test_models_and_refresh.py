@@ -230,3 +230,27 @@ def test_campaign_state_upsert_never_lets_an_older_record_win(spark):
     state, seen = merge_campaign_state(state, campaign_versions(raw_frame(spark, old)), seen)
     row = state.first()
     assert (row.campaign_status, row.versions) == ("sent", 2)
+
+
+def test_refresh_equals_semi_joins_of_the_full_build_on_the_delta_keys(spark, scratch):
+    from inboxlake.operators.keys import distinct_semi_join, semi_join_keys
+
+    loaded = [envelope(campaign("c1", "2024-01-10T00:00:00+00:00"), "r1")]
+    _build(spark, scratch, loaded, [])
+    later = loaded + [envelope(campaign(f"n{i}", f"2024-02-0{i}T00:00:00+00:00",
+                                        {"opens": i % 2 == 0}), f"n{i}") for i in range(1, 6)]
+    later.append(later[-1])
+    raw = raw_frame(spark, later)
+    fact = models.build_model(raw, CAMPAIGN_FACT)
+    keys = refresh.campaign_delta_keys(raw, models.read_model(spark, scratch, CAMPAIGN_FACT))
+    refresh.refresh_campaign_tables(raw, scratch, "r1")
+    for model in models.CAMPAIGN_MODELS:
+        added = models.read_model(spark, scratch, model, with_run=True).where("run_id = 'r1'") \
+            .drop("run_id")
+        full = models.build_model(raw, model) if model.dimension else fact
+        if model.dimension:
+            want = distinct_semi_join(full, model.key, keys, model.key)
+        else:
+            want = semi_join_keys(full, model.key, keys, model.key)
+        assert sorted(map(tuple, added.collect()), key=repr) == \
+            sorted(map(tuple, want.collect()), key=repr), model.name
