@@ -12,7 +12,6 @@ from inboxlake.functions.json import (
     is_missing_or_null,
     json_path,
     parse_document,
-    text_identity,
     value_identity,
 )
 from inboxlake.functions.time import (
@@ -31,6 +30,5 @@ __all__ = [
     "api_time_text", "as_boolean", "as_float", "as_int", "as_string", "as_timestamp",
     "canonical_json", "compact_text_from_api_text", "compact_time_text", "content_key",
     "epoch_seconds", "explode_month_diffs", "get", "is_missing_or_null", "json_path",
-    "millis_to_timestamp", "month_start", "parse_document", "text_identity",
-    "value_identity", "window_bounds", "window_id",
+    "millis_to_timestamp", "month_start", "parse_document", "value_identity", "window_bounds", "window_id",
 ]

@@ -110,12 +110,6 @@ def value_identity(v: Column | str) -> tuple[Column, Column]:
     return F.xxhash64(text), F.xxhash64(F.lit(_IDENTITY_SALT), text)
 
 
-def text_identity(text: Column | str) -> tuple[Column, Column]:
-    """The same 128-bit identity for plain text (used for raw lines)."""
-    t = F.coalesce(_col(text), F.lit(""))
-    return F.xxhash64(t), F.xxhash64(F.lit(_IDENTITY_SALT), t)
-
-
 def is_missing_or_null(v: Column | str, *keys: str) -> Column:
     """True when the field is absent or holds JSON null."""
     value = get(v, *keys)

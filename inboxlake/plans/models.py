@@ -263,10 +263,6 @@ def model_from_wide(wide: DataFrame, model: Model, per: str | None = None) -> Da
     return typed.select(*model.column_names)
 
 
-def empty_model(spark: SparkSession, model: Model) -> DataFrame:
-    return spark.createDataFrame([], model.ddl())
-
-
 # Jobs over a folder of sync tables -------------------------------------------------
 
 

@@ -254,3 +254,22 @@ def test_refresh_equals_semi_joins_of_the_full_build_on_the_delta_keys(spark, sc
             want = semi_join_keys(full, model.key, keys, model.key)
         assert sorted(map(tuple, added.collect()), key=repr) == \
             sorted(map(tuple, want.collect()), key=repr), model.name
+
+
+def test_member_upsert_keeps_the_latest_change_per_list_and_member(spark):
+    from inboxlake.plans.members import latest_members, member_rows, merge_members
+
+    def member(status: str, changed: str, address: str = " Ann@Example.COM ") -> dict:
+        return {"id": "m1", "list_id": "l1", "email_address": address, "status": status,
+                "last_changed": changed, "member_rating": 2, "vip": False, "language": "",
+                "merge_fields": {"FNAME": " Ann "}}
+
+    first = member_rows(activity_frame(spark, [envelope(member("subscribed", "2024-01-01T00:00:00+00:00"), "r1")]))
+    newer = member_rows(activity_frame(spark, [envelope(member("unsubscribed", "2024-03-01T00:00:00+00:00"), "r2")]))
+    older = member_rows(activity_frame(spark, [envelope(member("cleaned", "2023-12-01T00:00:00+00:00"), "r3")]))
+    state = latest_members(first)
+    state = merge_members(state, newer)
+    state = merge_members(state, older)
+    row = state.first()
+    assert (row.status, row.email_address, row.first_name, row.language) == \
+        ("unsubscribed", "ann@example.com", "Ann", None)
