@@ -15,6 +15,8 @@ bigint key, with map-side partial aggregation, so a hot object (say
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -339,6 +341,21 @@ def write_run(df: DataFrame, path: str, run_id: str, replace_all: bool = False)
     writer.parquet(path)
 
 
+def run_together(steps: list[Callable[[], None]], workers: int = 8) -> None:
+    """Run independent Spark writes as concurrent jobs and wait for all of them.
+
+    Each table of a build is small next to the cluster, so submitting them
+    together keeps executors busy instead of running one short job at a time.
+    The first failure is raised after all steps finish.
+    """
+    if not steps:
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
+
+
 def read_model(spark: SparkSession, root: str, model: Model, with_run: bool = False) -> DataFrame:
     """A stored model table with its declared columns (run partition hidden unless asked)."""
     schema = f"{model.ddl()}, {RUN_COLUMN} string"
@@ -358,13 +375,14 @@ def write_models(campaign_parsed: DataFrame, activity_parsed: DataFrame, target_
     staging = table_path(target_root, f"_runs/{BUILD_RUN}/campaign_wide")
     replace_table(campaign_wide(campaign_parsed, strict), staging)
     wide = spark.read.parquet(staging)
-    paths = {}
-    for model in CAMPAIGN_MODELS:
-        paths[model.name] = table_path(target_root, model.name)
-        write_run(model_from_wide(wide, model), paths[model.name], BUILD_RUN, replace_all=True)
-    paths[EMAIL_ACTIVITY.name] = table_path(target_root, EMAIL_ACTIVITY.name)
-    write_run(build_model(activity_parsed, EMAIL_ACTIVITY, strict), paths[EMAIL_ACTIVITY.name],
-              BUILD_RUN, replace_all=True)
+    paths = {m.name: table_path(target_root, m.name) for m in ALL_MODELS}
+    steps = [
+        (lambda m=m: write_run(model_from_wide(wide, m), paths[m.name], BUILD_RUN, replace_all=True))
+        for m in CAMPAIGN_MODELS
+    ]
+    steps.append(lambda: write_run(build_model(activity_parsed, EMAIL_ACTIVITY, strict),
+                                   paths[EMAIL_ACTIVITY.name], BUILD_RUN, replace_all=True))
+    run_together(steps)
     return paths
 
 
