@@ -179,9 +179,10 @@ def sessionize(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A subscriber may hold a large share of all events, so sessions are found in
     two levels. First within each (subscriber, clock hour), which spreads one
-    subscriber's events over many tasks; then the per-hour session summaries,
-    far fewer rows, are stitched per subscriber with the same gap rule. The
-    final session of every event is joined back and aggregated.
+    subscriber's events over many tasks; then the per-hour session pieces, far
+    fewer rows, are stitched per subscriber with the same gap rule. Pieces are
+    reduced per campaign before they meet the stitched sessions, which keeps
+    distinct campaign counts exact without joining events back.
     """
     gap = gap_minutes * 60
     timed = ev.where(F.col("event_time").isNotNull()) \
@@ -193,19 +194,22 @@ def sessionize(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
     local = timed.withColumn("_starts", F.when(prev.isNull() | (F.col("_t") - prev > gap), 1)
                              .otherwise(0)) \
         .withColumn("_local", F.sum("_starts").over(w1.rowsBetween(*running)))
-    pieces = local.groupBy("email_id", "_hour", "_local").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"))
+    piece_campaigns = local.groupBy("email_id", "_hour", "_local", "campaign_id").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_events"))
+    pieces = piece_campaigns.groupBy("email_id", "_hour", "_local").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"))
     w2 = Window.partitionBy("email_id").orderBy("_start", "_hour", "_local")
     prev_end = F.lag("_end").over(w2)
     stitched = pieces.withColumn(
         "_starts", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap), 1).otherwise(0)) \
         .withColumn("_session", F.sum("_starts").over(w2.rowsBetween(*running))) \
         .select("email_id", "_hour", "_local", "_session")
-    assigned = local.join(stitched, ["email_id", "_hour", "_local"])
+    assigned = piece_campaigns.join(stitched, ["email_id", "_hour", "_local"])
     return assigned.groupBy("email_id", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum("_events").alias("events"),
         F.count_distinct("campaign_id").alias("campaigns"),
     ).drop("_session")
 
