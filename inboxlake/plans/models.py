@@ -446,3 +446,50 @@ def key_laws(parsed: DataFrame) -> DataFrame:
 def content_key_laws(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that campaign child objects get one key per distinct value, regardless of key order."""
     return key_laws(read_sync(spark, source_dir, "campaign_sync"))
+
+
+# Referential integrity ------------------------------------------------------------
+
+# (referring table, key column, referred table) for every key the model stores.
+REFERENCES = (
+    ("campaign_fact", "delivery_status_id", "campaign_delivery_status"),
+    ("campaign_fact", "recipients_id", "campaign_recipients"),
+    ("campaign_fact", "report_summary_id", "campaign_reports"),
+    ("campaign_fact", "settings_id", "campaign_settings"),
+    ("campaign_fact", "tracking_id", "campaign_tracking"),
+    ("campaign_reports", "ecommerce_id", "campaign_reports_ecommerce"),
+)
+
+
+def key_integrity(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per stored key: referring rows, distinct keys, and keys with no row in the referred table.
+
+    Keys are made distinct before the anti-join, so a key used by a third of
+    all campaigns is one row on each side of the join.
+    """
+    parts = []
+    for source, column, target in REFERENCES:
+        refs = tables[source].groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[target].select(F.col(MODELS[target].key).alias("key")).distinct() \
+            .withColumn("_known", F.lit(True))
+        lacking = F.col("_known").isNull()
+        checked = refs.join(known, "key", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("referring_rows"),
+            F.count(F.lit(1)).alias("keys"),
+            F.count(F.when(lacking, F.lit(1))).alias("missing_keys"),
+            F.coalesce(F.sum(F.when(lacking, F.col("n"))), F.lit(0)).alias("orphan_rows"))
+        parts.append(checked.select(
+            F.lit(source).alias("table_name"), F.lit(column).alias("key_column"),
+            F.lit(target).alias("referred_table"),
+            "referring_rows", "keys", "missing_keys", "orphan_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def model_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every stored content key of a full build finds its dimension row."""
+    parsed = read_sync(spark, source_dir, "campaign_sync")
+    wide = campaign_wide(parsed)
+    return key_integrity({m.name: model_from_wide(wide, m) for m in CAMPAIGN_MODELS})

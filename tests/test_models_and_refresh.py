@@ -273,3 +273,19 @@ def test_member_upsert_keeps_the_latest_change_per_list_and_member(spark):
     row = state.first()
     assert (row.status, row.email_address, row.first_name, row.language) == \
         ("unsubscribed", "ann@example.com", "Ann", None)
+
+
+def test_key_integrity_finds_keys_without_dimension_rows(spark):
+    docs = [envelope(campaign("c1", "2024-01-01T00:00:00+00:00", {"opens": True}), "r1"),
+            envelope(campaign("c2", "2024-01-02T00:00:00+00:00", {"opens": False}), "r2"),
+            envelope(campaign("c3", "2024-01-03T00:00:00+00:00", {"opens": False}), "r3")]
+    parsed = raw_frame(spark, docs)
+    tables = {m.name: models.build_model(parsed, m) for m in models.CAMPAIGN_MODELS}
+    whole = {(r.key_column, r.missing_keys, r.orphan_rows, r.referring_rows)
+             for r in models.key_integrity(tables).collect()}
+    assert ("tracking_id", 0, 0, 3) in whole and len(whole) == 6
+    assert all(missing == 0 for _, missing, _, _ in whole)
+    tables["campaign_tracking"] = tables["campaign_tracking"].where("opens")
+    broken = {r.key_column: r for r in models.key_integrity(tables).collect()}
+    assert (broken["tracking_id"].keys, broken["tracking_id"].missing_keys,
+            broken["tracking_id"].orphan_rows) == (2, 1, 2)
