@@ -22,7 +22,23 @@ CALL_SCHEMA = ("call_id bigint, request_id bigint, run_at timestamp_ntz, endpoin
                "campaign_id string, since_send_time string, before_send_time string, attempt int, "
                "called_at timestamp_ntz, http_status int, error string, body string")
 
-Fetch = Callable[[dict], tuple[int, str]]
+Fetch = Callable[[dict], tuple[int, "str | list[str]"]]
+
+
+def merge_pages(pages: list[str]) -> str:
+    """One response document from the pages of a paged response.
+
+    Top-level fields that hold a list in every page (``campaigns``, ``emails``)
+    are concatenated in page order; other fields come from the first page.
+    """
+    import json
+
+    docs = [json.loads(p) for p in pages]
+    merged = dict(docs[0])
+    for key, value in docs[0].items():
+        if isinstance(value, list) and all(isinstance(d.get(key), list) for d in docs):
+            merged[key] = [item for d in docs for item in d[key]]
+    return json.dumps(merged)
 
 
 def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
@@ -34,8 +50,11 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
     since_send_time, before_send_time``. An attempt with status 200 ends the
     request; any other status or an exception is a failed attempt. No wait
     follows the last attempt. ``call_id`` is ``request_id * 100 + attempt``.
+    ``fetch`` may return a list of page bodies; they are merged into one
+    document (see :func:`merge_pages`).
     """
     max_attempts = max(1, int(budget_seconds // wait_seconds))
+    merge = merge_pages
     fields = ["request_id", "run_at", "endpoint", "campaign_id", "since_send_time",
               "before_send_time"]
 
@@ -48,6 +67,8 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
                     status, body, error = None, None, None
                     try:
                         status, body = fetch(rec)
+                        if isinstance(body, list):
+                            body = merge(body) if body else None
                         if status != 200:
                             error, body = f"HTTP {status}", None
                     except Exception as exc:  # any failure is retried, as the job always has
