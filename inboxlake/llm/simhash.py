@@ -102,8 +102,12 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         for i, (mask, threshold) in enumerate(partitions) if threshold >= 0
         for own, flip in _flips(mask, threshold)])
     probes = distinct.select("fp", F.inline(keys))
-    met = probes.groupBy("part", "key").agg(F.count("*").alias("n"), F.max("own").alias("own")).filter(
-        "n > 1 and own").select("part", "key")
+    # The bits that vary among two fingerprints are their distance, so a chance pair ends here.
+    met = (probes.groupBy("part", "key")
+           .agg(F.count("*").alias("n"), F.max("own").alias("own"),
+                F.bit_count(F.bit_or("fp").bitwiseXOR(F.bit_and("fp"))).alias("vary"))
+           .filter(F.col("own") & ((F.col("n") > 2) | (F.col("n") == 2) & (F.col("vary") <= max_distance)))
+           .select("part", "key"))
     candidates = probes.join(met, ["part", "key"], "left_semi").select("fp").distinct()
     centres = F.array(*[F.struct(F.lit(_signed(clear)).alias("cleared"),
                                  F.col("fp").bitwiseAND(F.lit(_signed(~clear)))
@@ -151,6 +155,7 @@ def plan_partitions(distinct: DataFrame, max_distance: int) -> list[tuple[int, i
     equal = dict(map(tuple, counted))
     p = np.diag(both)[1:] / n
     differ = np.clip(2 * p * (1 - p), 1e-9, 0.5)
+    centres = sum(1 for _ in _centres(max_distance))
     plans, at = [], 0
     for option in options:
         costs = []
@@ -160,9 +165,9 @@ def plan_partitions(distinct: DataFrame, max_distance: int) -> list[tuple[int, i
             ways[0] = 1
             for o in odds:
                 ways[1:] += ways[:-1] * o
+            pairs = [equal.get(at, 0.0) * ways[:t + 1].sum() - n for t in range(max_distance + 1)]
             costs.append([0.0] + [n * sum(math.comb(len(odds), r) for r in range(t + 1))
-                                  + equal.get(at, 0.0) * ways[:t + 1].sum()
-                                  for t in range(max_distance + 1)])
+                                  + centres * min(n, max(0.0, pairs[t])) for t in range(max_distance + 1)])
             at += 1
         plans.append(_allocate(costs, max_distance - len(option) + 1, option))
     return min(plans)[1]
