@@ -11,8 +11,8 @@ move each byte hundreds of times, so equal ones are first brought together by co
 3. Their bytes are range-partitioned by the leading bytes of the shared piece, with
    sampled splitters. Each bucket sorts its suffixes by one 8-byte key after another and
    looks at the next key only where all before are equal (multikey quicksort).
-4. A piece at the edge of a bucket may go on in the next one. The suffixes there are
-   compared once more across buckets, so a very common string never fills one task.
+4. A very common piece is cut into several buckets by what surrounds it, so that it never
+   fills one task. Its suffixes are compared once more across the bucket boundaries.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from inboxlake.runtime import ship_package
 
 LENGTH = 200
 _PIECE = 32
+#: A piece found more often than this is split over buckets (about 30 MB of text for one task).
+SPLIT_FROM = 100_000
 _SEGMENT = 1 << 20
 _CHUNK_BYTES = 8 << 20
 _PLACE = np.uint64(21)
@@ -133,7 +135,7 @@ def _unpacked(packed: bytes, size: int) -> bytes:
     return pa.decompress(packed, size, "zstd", asbytes=True) if size else b""
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, split_from: int = SPLIT_FROM) -> DataFrame:
     """``(doc_id, start, end)`` byte ranges made of strings of ``length`` bytes that also start elsewhere.
 
     Ranges of one document may overlap. ``doc_id`` must be unique and not null.
@@ -154,15 +156,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = runs.groupBy("piece").agg(
         F.count("*").alias("times"), F.max("periodic").alias("periodic"),
         (F.min("content") != F.max("content")).alias("differ")).filter("times > 1 or periodic")
-    met = stored(runs.drop("periodic").join(shared.select("piece", F.expr("differ or periodic").alias("mixed")), "piece"), "suffix-runs")
+    met = stored(runs.drop("periodic").join(shared.select(
+        "piece", "times", F.expr("differ or periodic").alias("mixed")), "piece"), "suffix-runs")
     copies = met.groupBy("piece", "content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("kept_doc"))
     met = met.join(copies.filter("copies > 1"), ["piece", "content"], "left")
     certain = met.filter("copies > 1").select(
         "doc_id", "start", (F.col("start") + F.col("n") - 1 + length).alias("end"))
     compared = met.filter("mixed and (copies is null or doc_id = kept_doc)").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "n", "piece", "content", F.col("copies").isNull().alias("open")))
-        .alias("runs"))
-    found = stored(_compare(_cut(docs, compared, length), length), "suffixes")
+        F.collect_list(F.struct(
+            "start", "n", "piece", F.when(F.col("times") > split_from, F.col("content")).alias("part"),
+            F.col("copies").isNull().alias("open"))).alias("runs"))
+    found = stored(_compare(stored(_cut(docs, compared, length), "suffixes"), length), "suffixes")
     across = found.filter("a is not null").groupBy("a", "b").agg(
         F.min("bucket").alias("first"), F.max("bucket").alias("last")).filter("first != last").select("a", "b")
     return certain.unionAll(found.filter("a is null").select("doc_id", "start", "end")).unionAll(
@@ -172,6 +176,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def _cut(docs: DataFrame, compared: DataFrame, length: int) -> DataFrame:
     """The bytes of the runs to compare, with the leading bytes of the piece that they share."""
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
@@ -182,17 +188,17 @@ def _cut(docs: DataFrame, compared: DataFrame, length: int) -> DataFrame:
                     pieces, _ = rolling_hashes(np.frombuffer(data, np.uint8), length, _SEEDS[0])
                     at = int(np.argmin(pieces))
                     lead = int.from_bytes(data[at:at + 8], "big") >> 1
-                    out.append((row[0], r["start"], r["open"], lead, r["piece"], r["content"], data))
+                    out.append((row[0], r["start"], r["open"], lead, r["piece"], r["part"], data))
             for i in range(0, len(out), 5000):
-                yield pa.record_batch([pa.array(c) for c in zip(*out[i:i + 5000])],
-                                      ["doc_id", "start", "open", "lead", "piece", "content", "data"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out[i:i + 5000]), kinds)],
+                                      ["doc_id", "start", "open", "lead", "piece", "part", "data"])
 
     return _compressed(docs).join(compared, "doc_id").select("doc_id", "n_bytes", "packed", "runs").mapInArrow(
-        run, "doc_id long, start long, open boolean, lead long, piece long, content long, data binary")
+        run, "doc_id long, start long, open boolean, lead long, piece long, part long, data binary")
 
 
 def _compare(cut: DataFrame, length: int) -> DataFrame:
-    """Repeated suffixes of each bucket, and with their hashes those that may go on in another."""
+    """Repeated suffixes of each bucket, and with their hashes those of pieces that others share."""
     def compare(rows: list[dict], bucket: int) -> pa.RecordBatch:
         sizes = np.array([len(r["data"]) for r in rows])
         data = np.frombuffer(b"".join(r["data"] for r in rows), np.uint8)
@@ -203,8 +209,7 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
         lead = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
         a, b = (rolling_hashes(data, length, seed)[1][place] for seed in _SEEDS)
         same = repeated([lead[place].astype(np.uint64), lead[place + 8].astype(np.uint64), a, b])
-        pieces = np.array([r["piece"] for r in rows])
-        edge = ((pieces == pieces[0]) | (pieces == pieces[-1]))[row]
+        edge = np.array([r["part"] is not None for r in rows])[row]
         wanted = np.array([r["open"] for r in rows])[row]
         start = np.array([r["start"] for r in rows])[row] + inner
         doc = np.array([r["doc_id"] for r in rows])[row]
@@ -212,7 +217,7 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
         hit = np.flatnonzero(same & wanted)
         first = np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(row[hit]) != 0)])[:len(hit)]
         begin, end = hit[first], hit[np.append(first[1:], True)[:len(hit)]]
-        # At the edges every suffix is shown to the other buckets, repeated ones once.
+        # Every suffix of a split piece is shown to the other buckets, repeated ones once.
         alone, known = np.flatnonzero(edge & ~same), np.flatnonzero(edge & same)
         rest = np.concatenate([alone, known[np.unique(a[known], return_index=True)[1]]])
         none = np.zeros(len(begin), bool)
@@ -230,7 +235,7 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
         rows, size, bucket = [], 0, TaskContext.get().partitionId() << 32
         for b in batches:
             for r in b.to_pylist():
-                if size > _CHUNK_BYTES:
+                if size > _CHUNK_BYTES and (r["part"] is not None or r["piece"] != rows[-1]["piece"]):
                     yield compare(rows, bucket)
                     rows, size, bucket = [], 0, bucket + 1
                 rows.append(r)
@@ -238,12 +243,12 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
         if rows:
             yield compare(rows, bucket)
 
-    keys = ["lead", "piece", "content"]
+    keys = ["lead", "piece", "part"]
     return cut.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
         run, "doc_id long, start long, end long, a long, b long, bucket long")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, split_from: int = SPLIT_FROM) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256)`` of every document.
 
     All occurrences of a repeated string go, the first one included; ``kept`` holds the
@@ -251,7 +256,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``doc_id`` must be unique; rows where it is null are left out.
     """
     docs = docs.filter("doc_id is not null")
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(
+    spans = repeated_spans(docs, length, split_from).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
