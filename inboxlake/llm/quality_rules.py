@@ -26,9 +26,9 @@ _SPACE = "\t\n\x0b\x0c\r"
 
 #: Measures by rule; a text above the cutoff is rejected.
 RULES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_word_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "duplicate_lines_per_word": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
+    "duplicate_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
 }
 #: Cutoffs that are tested, the same for every stratum and chosen without the labels.
 CUTOFFS = {
@@ -116,7 +116,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame,
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     rule = F.explode(F.array(*[F.struct(
-        F.lit(name).alias("rule"), measure.alias("value"),
+        F.lit(name).alias("rule"), F.expr(measure).alias("value"),
         F.array(*map(F.lit, CUTOFFS[name])).alias("cutoffs")) for name, measure in RULES.items()]))
     counted = (measured.join(good, measured["doc_id"] == good["good_id"]).select("stratum", rule.alias("r"))
                .select("stratum", "r.rule", F.col("r.value").alias("value"), F.explode("r.cutoffs").alias("cutoff"))
@@ -150,7 +150,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rejected = F.lit(False)
     for name, measure in RULES.items():
-        rejected = rejected | F.coalesce(measure > F.col("cutoff")[name], F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(measure) > F.col("cutoff")[name], F.lit(False))
     return measured.join(cutoffs, "stratum", "left").select(
         "doc_id", *counts, failed.alias("base_failed"), (~failed & ~rejected).alias("kept"))
 

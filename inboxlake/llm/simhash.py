@@ -96,12 +96,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
 def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(fp, hub)`` that join all distinct fingerprints within ``max_distance`` bits."""
     partitions = plan_partitions(distinct, max_distance)
-    keys = F.array(*[
-        F.struct(F.lit(i).alias("part"), F.lit(own).alias("own"),
-                 F.col("fp").bitwiseAND(F.lit(_signed(mask))).bitwiseXOR(F.lit(_signed(flip))).alias("key"))
-        for i, (mask, threshold) in enumerate(partitions) if threshold >= 0
+    probes = _variants(distinct, {"part": "int", "own": "boolean"}, [
+        (i, own, mask, flip) for i, (mask, threshold) in enumerate(partitions) if threshold >= 0
         for own, flip in _flips(mask, threshold)])
-    probes = distinct.select("fp", F.inline(keys))
     # The bits that vary among two fingerprints are their distance, so a chance pair ends here.
     met = (probes.groupBy("part", "key")
            .agg(F.count("*").alias("n"), F.max("own").alias("own"),
@@ -109,16 +106,23 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
            .filter(F.col("own") & ((F.col("n") > 2) | (F.col("n") == 2) & (F.col("vary") <= max_distance)))
            .select("part", "key"))
     candidates = probes.join(met, ["part", "key"], "left_semi").select("fp").distinct()
-    centres = F.array(*[F.struct(F.lit(_signed(clear)).alias("cleared"),
-                                 F.col("fp").bitwiseAND(F.lit(_signed(~clear)))
-                                 .bitwiseXOR(F.lit(_signed(flip))).alias("centre"))
-                        for clear, flip in _centres(max_distance)])
-    near = (candidates.select("fp", F.inline(centres)).distinct().groupBy("cleared", "centre")
+    centres = _variants(candidates, {"cleared": "long"}, [
+        (_signed(clear), ~clear, flip) for clear, flip in _centres(max_distance)])
+    near = (centres.groupBy("cleared", "key")
             .agg(F.collect_list("fp").alias("fps")).filter(F.size("fps") > 1))
     return (near.select(F.array_min("fps").alias("hub"), F.explode("fps").alias("fp"))
             .filter("fp != hub").select("fp", "hub").distinct())
 
 
+def _variants(table: DataFrame, names: dict[str, str], rows: list[tuple]) -> DataFrame:
+    """Each ``fp`` with the named values and ``key = fp & mask ^ flip`` of every (*values, mask, flip)."""
+    values = F.array(*[F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, names.items())],
+                                F.lit(_signed(row[-2])).cast("long").alias("mask"),
+                                F.lit(_signed(row[-1])).cast("long").alias("flip")) for row in rows])
+    return table.select("fp", F.inline(values)).select(
+        "fp", *names, F.col("fp").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip")).alias("key"))
+
+
 def _signed(x: int) -> int:
     x &= (1 << BITS) - 1
     return x - (1 << BITS) if x >> (BITS - 1) else x

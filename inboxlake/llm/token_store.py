@@ -8,7 +8,7 @@ can start decoding at any block.
 
 File layout, little-endian: a 4-byte length and a JSON head; then the arrays that the
 head lists by name, type and count: ``ids`` and ``frequencies`` of the table, ``doc_ids``
-and ``lengths`` of the documents, ``checksums`` (CRC-32 of each block's ids), ``places``
+and ``lengths`` of the documents, ``checksums`` (CRC-32 of each coded block), ``places``
 of the blocks in the stream; then the stream. A block is its lanes' states, then words.
 """
 
@@ -124,7 +124,7 @@ def encode_file(doc_ids: list[int], docs: list[np.ndarray]) -> bytes:
     arrays = {
         "ids": table.astype(_WORD), "frequencies": frequencies.astype(_WORD),
         "doc_ids": np.array(doc_ids, "<i8"), "lengths": np.array([len(d) for d in docs], "<i8"),
-        "checksums": np.array([zlib.crc32(ids[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)], _WORD),
+        "checksums": np.array(list(map(zlib.crc32, blocks)), _WORD),
         "places": np.cumsum([0, *map(len, blocks)]).astype("<i8")}
     head = json.dumps({name: [a.dtype.str, len(a)] for name, a in arrays.items()}).encode()
     return b"".join([len(head).to_bytes(4, "little"), head, *[a.tobytes() for a in arrays.values()], *blocks])
@@ -144,7 +144,7 @@ def decode_documents(file, first_block: int, last_block: int) -> Iterator[tuple[
     begins = np.cumsum(frequencies) - frequencies
     symbol_at = np.repeat(np.arange(len(frequencies), dtype=np.int32), a["frequencies"])
     ends = np.cumsum(a["lengths"])
-    starts, total, block, held, held_at = ends - a["lengths"], int(ends[-1]), first_block, np.empty(0, _WORD), None
+    starts, total, block, held = ends - a["lengths"], int(ends[-1]), first_block, np.empty(0, _WORD)
     own = np.flatnonzero((starts >= first_block * BLOCK_IDS) & (starts < last_block * BLOCK_IDS))
     held_at = first_block * BLOCK_IDS
     for d in own:
@@ -153,10 +153,10 @@ def decode_documents(file, first_block: int, last_block: int) -> Iterator[tuple[
             held_at += len(held)
             place, behind = a["places"][block:block + 2]
             count = min(BLOCK_IDS, total - block * BLOCK_IDS)
-            symbols = decode_block(file.read_at(int(behind - place), at + int(place)), count, frequencies, begins, symbol_at)
-            held = a["ids"][symbols]
-            if zlib.crc32(held) != a["checksums"][block]:
+            data = file.read_at(int(behind - place), at + int(place))
+            if zlib.crc32(data) != a["checksums"][block]:
                 raise ValueError(f"block {block} is damaged")
+            held = a["ids"][decode_block(data, count, frequencies, begins, symbol_at)]
             parts.append(held[max(0, starts[d] - held_at):])
             block += 1
         yield int(a["doc_ids"][d]), int(starts[d]), np.concatenate(parts)[:a["lengths"][d]]
