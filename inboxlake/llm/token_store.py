@@ -19,6 +19,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,10 @@ BLOCKS_PER_TASK = 8
 LANES = 4096
 _SCALE = 20  # frequencies add up to 2 ** _SCALE
 _LOW = np.uint64(1 << 31)
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_200_000
 _WORD = np.dtype("<u4")
+_FIRST = "\n"  # marks a text's first word, which has no space before it
+_TEXTS_AT_ONCE = 500
 
 
 class Encoder:
@@ -53,23 +56,22 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.seen: dict[str, bytes] = {}
-        self.whole = re.compile(r"\s |^ | $").search
-
-    def encode(self, text: str) -> np.ndarray:
-        if self.whole(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _WORD)
-        first, *rest = text.split(" ")
-        ids = self.tokenizer.encode(first, add_special_tokens=False).ids
-        try:
-            found = b"".join(map(self.seen.__getitem__, rest))
-        except KeyError:
-            if len(self.seen) > _CACHED_WORDS:
-                self.seen.clear()
-            new = list({w for w in rest if w not in self.seen})
-            for w, e in zip(new, self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)):
-                self.seen[w] = np.array(e.ids, _WORD).tobytes()
-            found = b"".join(map(self.seen.__getitem__, rest))
-        return np.concatenate([np.array(ids, _WORD), np.frombuffer(found, _WORD)])
+        self.whole = re.compile(r"\s |^\s| $").search
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; words not seen before are encoded once for all texts."""
+        split = [None if self.whole(t) else f"{_FIRST}{t}".split(" ") for t in texts]
+        if len(self.seen) > _CACHED_WORDS:
+            self.seen.clear()
+        new = list(set().union(*filter(None, split)).difference(self.seen))
+        strings = [w[1:] if w[:1] == _FIRST else f" {w}" for w in new]
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
+            self.seen[w] = array("I", e.ids).tobytes()
+        for text, words in zip(texts, split):
+            if words is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _WORD)
+            else:
+                yield np.frombuffer(b"".join(map(self.seen.__getitem__, words)), _WORD)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -117,8 +119,9 @@ def decode_block(data: bytes, count: int, frequencies: np.ndarray, begins: np.nd
 def encode_file(doc_ids: list[int], docs: list[np.ndarray]) -> bytes:
     """The file of some documents; every document has at least one id."""
     ids = np.concatenate(docs)
-    table, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    frequencies = scaled_frequencies(counts)
+    counts = np.bincount(ids)
+    table, rank = np.flatnonzero(counts), np.cumsum(counts > 0) - 1
+    symbols, frequencies = rank[ids], scaled_frequencies(counts[table])
     begins = np.cumsum(frequencies) - frequencies
     blocks = [encode_block(symbols[i:i + BLOCK_IDS], frequencies, begins) for i in range(0, len(ids), BLOCK_IDS)]
     arrays = {
@@ -187,13 +190,14 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str) -> DataFrame
                                    ["path", "n_ids", "first_doc", "last_doc"])
 
         for b in batches:
-            for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"]):
-                doc_ids.append(doc_id)
-                ids.append(np.append(encoder.encode(text.as_py()), _WORD.type(END_ID)))
-                size += len(ids[-1])
-                if size >= FILE_IDS:
-                    yield flush()
-                    doc_ids, ids, size = [], [], 0
+            for part in (b.slice(i, _TEXTS_AT_ONCE) for i in range(0, len(b), _TEXTS_AT_ONCE)):
+                for doc_id, own in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                    doc_ids.append(doc_id)
+                    ids.append(np.append(own, _WORD.type(END_ID)))
+                    size += len(ids[-1])
+                    if size >= FILE_IDS:
+                        yield flush()
+                        doc_ids, ids, size = [], [], 0
         if ids:
             yield flush()
 
