@@ -23,6 +23,9 @@ from pyspark.sql.types import VariantType
 
 _SIMPLE_KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# Quoted text (kept), or the ".0" at the end of a number (dropped).
+_QUOTED_OR_ZERO = r'("(?:[^"\\]++|\\.)*+")|(?<=\d)\.0(?=[,\]}]|$)'
+
 # Salt of the second half of a 128-bit value identity; any constant works as
 # long as it never changes between runs.
 _IDENTITY_SALT = "inboxlake-identity-v1"
@@ -88,6 +91,15 @@ def canonical_json(v: Column | str) -> Column:
     return F.to_json(_col(v))
 
 
+def comparable_json(v: Column | str) -> Column:
+    """Canonical text in which equal numbers are equal too: ``100.0`` and ``1e2`` read ``100``.
+
+    Text inside quotes is passed over as a whole and never changes. Numbers from ten
+    million on that are written with an exponent keep it.
+    """
+    return F.regexp_replace(canonical_json(v), _QUOTED_OR_ZERO, "$1")
+
+
 def content_key(v: Column | str) -> Column:
     """Deterministic bigint key of a JSON value.
 
@@ -96,7 +108,7 @@ def content_key(v: Column | str) -> Column:
     A missing value (SQL NULL) hashes the empty string, which no JSON value
     serialises to, so it gets its own key and the key is never NULL.
     """
-    return F.xxhash64(F.coalesce(canonical_json(v), F.lit("")))
+    return F.xxhash64(F.coalesce(comparable_json(v), F.lit("")))
 
 
 def value_identity(v: Column | str) -> tuple[Column, Column]:
@@ -106,7 +118,7 @@ def value_identity(v: Column | str) -> tuple[Column, Column]:
     per row instead of the whole document; with 10^10 distinct values the
     chance of any collision is about 10^-18.
     """
-    text = F.coalesce(canonical_json(v), F.lit(""))
+    text = F.coalesce(comparable_json(v), F.lit(""))
     return F.xxhash64(text), F.xxhash64(F.lit(_IDENTITY_SALT), text)
 
 

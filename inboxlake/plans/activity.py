@@ -205,7 +205,11 @@ def sessionize(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "_starts", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap), 1).otherwise(0)) \
         .withColumn("_session", F.sum("_starts").over(w2.rowsBetween(*running))) \
         .select("email_id", "_hour", "_local", "_session")
-    assigned = piece_campaigns.join(stitched, ["email_id", "_hour", "_local"])
+    # Events without an email id form sessions of their own, so a null id must match itself.
+    stitched = stitched.select(F.col("email_id").alias("_email"), F.col("_hour").alias("_h"),
+                               F.col("_local").alias("_l"), "_session")
+    assigned = piece_campaigns.join(stitched, F.col("email_id").eqNullSafe(F.col("_email"))
+                                    & (F.col("_hour") == F.col("_h")) & (F.col("_local") == F.col("_l")))
     return assigned.groupBy("email_id", "_session").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),

@@ -15,6 +15,7 @@ bigint key, with map-side partial aggregation, so a hot object (say
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -372,6 +373,8 @@ def write_models(campaign_parsed: DataFrame, activity_parsed: DataFrame, target_
     Returns the path of each table.
     """
     spark = campaign_parsed.sparkSession
+    replace_table(spark.range(1).select(F.lit(uuid.uuid4().hex).alias("generation")),
+                  table_path(target_root, "_generation"))
     staging = table_path(target_root, f"_runs/{BUILD_RUN}/campaign_wide")
     replace_table(campaign_wide(campaign_parsed, strict), staging)
     wide = spark.read.parquet(staging)
@@ -386,6 +389,15 @@ def write_models(campaign_parsed: DataFrame, activity_parsed: DataFrame, target_
     return paths
 
 
+def run_folder(spark: SparkSession, root: str) -> str:
+    """Where refreshes of the present build keep their log and deltas.
+
+    Each full build starts a new one, so a run id used before it is a new run after it.
+    """
+    generation = spark.read.schema("generation string").parquet(table_path(root, "_generation")).first()
+    return table_path(root, f"_runs/{generation[0]}")
+
+
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``(table_name, row_count)`` of written tables, counted in one Spark job."""
     parts = [spark.read.parquet(p).select(F.lit(name).alias("table_name")) for name, p in paths.items()]

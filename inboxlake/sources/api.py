@@ -17,6 +17,9 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from inboxlake.runtime import ship_package
 
 CALL_SCHEMA = ("call_id bigint, request_id bigint, run_at timestamp_ntz, endpoint string, "
                "campaign_id string, since_send_time string, before_send_time string, attempt int, "
@@ -49,10 +52,11 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
     ``requests`` has ``request_id, run_at, endpoint, campaign_id,
     since_send_time, before_send_time``. An attempt with status 200 ends the
     request; any other status or an exception is a failed attempt. No wait
-    follows the last attempt. ``call_id`` is ``request_id * 100 + attempt``.
+    follows the last attempt. ``call_id`` is a hash of request id and attempt.
     ``fetch`` may return a list of page bodies; they are merged into one
     document (see :func:`merge_pages`).
     """
+    ship_package(requests.sparkSession)
     max_attempts = max(1, int(budget_seconds // wait_seconds))
     merge = merge_pages
     fields = ["request_id", "run_at", "endpoint", "campaign_id", "since_send_time",
@@ -73,7 +77,7 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
                             error, body = f"HTTP {status}", None
                     except Exception as exc:  # any failure is retried, as the job always has
                         error = str(exc)
-                    rows.append({**rec, "call_id": int(rec["request_id"]) * 100 + attempt,
+                    rows.append({**rec, "call_id": 0,
                                  "attempt": attempt, "called_at": called_at,
                                  "http_status": status, "error": error, "body": body})
                     if status == 200:
@@ -83,4 +87,5 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
             yield pd.DataFrame(rows, columns=["call_id", *fields, "attempt", "called_at",
                                               "http_status", "error", "body"])
 
-    return requests.select(*fields).repartition(partitions).mapInPandas(call_all, CALL_SCHEMA)
+    calls = requests.select(*fields).repartition(partitions).mapInPandas(call_all, CALL_SCHEMA)
+    return calls.withColumn("call_id", F.xxhash64("request_id", "attempt"))

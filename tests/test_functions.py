@@ -85,3 +85,24 @@ def test_time_helpers_ignore_the_session_time_zone(spark):
         assert row.s == 1710037800.0
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_equal_numbers_share_a_content_key(spark):
+    from pyspark.sql import functions as F
+
+    from inboxlake.functions.json import content_key
+
+    texts = ['{"a":100}', '{"a":100.0}', '{"a":1e2}', '{"a":"100.0"}', '{"a":"100"}', '{"a":"\\\\\\"1.0,"}', '{"a":"\\\\\\"1,"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", content_key(F.parse_json("t")).alias("k"))
+    keys = {r.t: r.k for r in rows.collect()}
+    assert len({keys[t] for t in texts[:3]}) == 1 and len(set(keys.values())) == 5
+
+
+def test_sessions_keep_events_without_an_email_id(spark):
+    from inboxlake.plans.activity import sessionize
+
+    rows = [(None, "c1", "2024-01-01 10:00:00"), (None, "c2", "2024-01-01 10:10:00"), ("e", "c1", "2024-01-01 10:00:00")]
+    events = spark.createDataFrame(rows, "email_id string, campaign_id string, t string").selectExpr(
+        "email_id", "campaign_id", "cast(t as timestamp_ntz) event_time")
+    got = {(r.email_id, r.events, r.campaigns) for r in sessionize(events).collect()}
+    assert got == {(None, 2, 2), ("e", 1, 1)}

@@ -289,3 +289,21 @@ def test_key_integrity_finds_keys_without_dimension_rows(spark):
     broken = {r.key_column: r for r in models.key_integrity(tables).collect()}
     assert (broken["tracking_id"].keys, broken["tracking_id"].missing_keys,
             broken["tracking_id"].orphan_rows) == (2, 1, 2)
+
+
+def test_a_run_id_used_before_a_rebuild_is_a_new_run_after_it(spark, scratch):
+    def docs(*ids):
+        return raw_frame(spark, [envelope(campaign(c, f"2024-01-0{n}T00:00:00+00:00"), c) for c, n in ids])
+
+    events = [activity_frame(spark, [envelope(event(i, f"2024-01-0{i}T00:00:00+00:00"), f"e{i}")
+                                     for i in range(1, n + 1)]) for n in (1, 2, 3)]
+    models.write_models(docs(("a", 1)), events[0], scratch)
+    refresh.refresh_campaign_tables(docs(("a", 1), ("b", 2)), scratch, "c0")
+    refresh.refresh_activity_table(events[1], scratch, "c0")
+    models.write_models(docs(("a", 1), ("b", 2)), events[1], scratch)
+    refresh.refresh_campaign_tables(docs(("a", 1), ("b", 2), ("c", 3)), scratch, "c0")
+    refresh.refresh_activity_table(events[2], scratch, "c0")
+    fact = models.read_model(spark, scratch, CAMPAIGN_FACT)
+    assert sorted(str(r.create_time)[:10] for r in fact.select("create_time").collect()) == [
+        "2024-01-01", "2024-01-02", "2024-01-03"]
+    assert models.read_model(spark, scratch, EMAIL_ACTIVITY).count() == 3
