@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -90,3 +91,24 @@ def test_later_line_runs_go(spark):
         texts[0], "other\n\nfourth", None, "", "\n", texts[5], texts[6], "same\n"]
     assert got[1].n_removed == 3 and got[1].fp == 1
     assert line_dedup.without_repeated_lines(docs.filter("false")).count() == 0
+
+
+def test_runs_count_by_lines_or_by_words(spark):
+    rng = random.Random(3)
+    pool = [" ".join(f"w{i}x{k}" for k in range(n)) for i, n in enumerate([1, 5, 20, 30, 45, 49, 50, 70, 10, 2])]
+    texts = ["\n".join(rng.choice([*pool, ""]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+    seen, want = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        at = [i for i, line in enumerate(lines) if line]
+        gone = set()
+        for a in range(len(at)):
+            for b in range(a + 1, len(at) + 1):
+                run = tuple(lines[i] for i in at[a:b])
+                if b - a >= 3 or sum(len(line.split()) for line in run) >= 50:
+                    if run in seen:
+                        gone.update(at[a:b])
+                    seen.add(run)
+        want.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    assert [got[i] for i in range(len(texts))] == want
