@@ -230,13 +230,13 @@ def model_columns(model: Model, doc: Column, payload: Column, strict: bool = Tru
 def distinct_by_key(df: DataFrame, model: Model, per: str | None = None) -> DataFrame:
     """One row per content key (per key and ``per`` value, when given).
 
-    Rows that share a key share their content, so any row of the group is the
-    group; a hash aggregate on the bigint key with partial aggregation is the
-    cheapest exact way to say that.
+    Rows that share a key share their content, but may write a number in two ways.
+    Equal rows collapse in a hash aggregate first, so only distinct ones are sorted to
+    pick one per key.
     """
     attrs = [F.first(c.name).alias(c.name) for c in model.columns]
     keys = [model.key] + ([per] if per else [])
-    return df.groupBy(*keys).agg(*attrs).select(*model.column_names)
+    return df.distinct().groupBy(*keys).agg(*attrs).select(*model.column_names)
 
 
 def build_model(parsed: DataFrame, model: Model, strict: bool = True) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Table sinks: replace a table with a query result, or append to it."""
+"""Table sinks: replace a table with a query result, append to it, or add a whole new version."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -20,3 +22,24 @@ def append_rows(df: DataFrame, path: str, columns: list[str] | None = None) -> N
     """
     out = df.select(*columns) if columns else df
     out.write.mode("append").parquet(path)
+
+
+VERSION_COLUMN = "table_version"
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write a whole new version of a table beside the earlier ones; a retry overwrites only its own."""
+    replace_table(df, f"{path.rstrip('/')}/{VERSION_COLUMN}={version}")
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION_COLUMN}={version}")
+
+
+def newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version that has rows; 0 if there is none."""
+    try:
+        found = spark.read.parquet(path).agg(F.max(VERSION_COLUMN)).first()[0]
+    except AnalysisException:
+        return 0
+    return found or 0

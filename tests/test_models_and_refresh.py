@@ -307,3 +307,43 @@ def test_a_run_id_used_before_a_rebuild_is_a_new_run_after_it(spark, scratch):
     assert sorted(str(r.create_time)[:10] for r in fact.select("create_time").collect()) == [
         "2024-01-01", "2024-01-02", "2024-01-03"]
     assert models.read_model(spark, scratch, EMAIL_ACTIVITY).count() == 3
+
+
+def test_stored_campaign_state_ignores_replayed_older_batches(spark, scratch):
+    from inboxlake.plans.campaigns import campaign_versions, merge_campaign_batch
+
+    def batch(*rows):
+        return campaign_versions(raw_frame(spark, [
+            envelope({**campaign(c, None), "status": status}, f"{c}{at}", at) for c, status, at in rows]))
+
+    old, new = batch(("a", "save", 1), ("b", "save", 1)), batch(("a", "sent", 2), ("c", "save", 2))
+    for step in (old, new, old):
+        state = merge_campaign_batch(spark, scratch, step)
+    got = {r.campaign_id: (r.campaign_status, r.versions) for r in state.collect()}
+    assert got == {"a": ("sent", 2), "b": ("save", 1), "c": ("save", 1)}
+
+
+def test_every_model_column_reads_its_own_field(spark):
+    # Made-up records with another value in every field, nested as the sync delivers them.
+    values = {"boolean": lambda n: n % 2 == 0, "int": lambda n: 1000 + n, "float": lambda n: n + 0.5,
+              "string": lambda n: f"text {n}", "timestamp": lambda n: f"2024-01-01T00:{n:02d}:00+00:00"}
+    for source in ("campaign_sync", "activity_sync"):
+        payload, want, n = {}, {}, 0
+        own = [m for m in models.ALL_MODELS if m.source == source]
+        for model in own:
+            for column in model.columns:
+                if column.kind == "key":
+                    continue
+                n += 1
+                at = payload
+                for name in (*model.root, *column.path[:-1]):
+                    at = at.setdefault(name, {})
+                want[model.name, column.name] = at[column.path[-1]] = values[column.kind](n)
+        parsed = raw_frame(spark, [envelope(payload, "r1")])
+        for model in own:
+            row = models.build_model(parsed, model).first()
+            for column in model.columns:
+                if column.kind != "key":
+                    got = row[column.name]
+                    got = got.isoformat() + "+00:00" if column.kind == "timestamp" else got
+                    assert got == want[model.name, column.name], (model.name, column.name)
