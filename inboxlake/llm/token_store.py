@@ -39,15 +39,15 @@ _SCALE = 20  # frequencies add up to 2 ** _SCALE
 _LOW = np.uint64(1 << 31)
 _CACHED_WORDS = 1_200_000
 _WORD = np.dtype("<u4")
-_FIRST = "\n"  # marks a text's first word, which has no space before it
 _TEXTS_AT_ONCE = 500
 
 
 class Encoder:
-    """Encodes texts with a tokenizers file, keeping the ids of words already seen.
+    """Encodes texts with a byte-level BPE file, keeping the ids of words already seen.
 
     The tokenizer never joins a word with the space behind it, so a text without doubled
-    white space is the sum of its words. Other texts are encoded as a whole.
+    white space is the sum of its words. Other texts are encoded as a whole. The first
+    word of a text, which follows no space, is kept under its name behind a space.
     """
 
     def __init__(self, path: str):
@@ -57,22 +57,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.seen: dict[str, bytes] = {}
         self.whole = re.compile(r"\s |^\s| $").search
+        self.head = re.compile(r"[^\W_]+(?=[\n!-/:-@\[-`{-~])").match
+        names = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(names.values()) + 1, bool)
+        self.after_space[[i for name, i in names.items() if name.startswith("\u0120")]] = True
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; words not seen before are encoded once for all texts."""
-        split = [None if self.whole(t) else f"{_FIRST}{t}".split(" ") for t in texts]
+        split = [None if self.whole(t) else t.split(" ") for t in texts]
+        for words in filter(None, split):
+            words[0] = f" {words[0]}"
         if len(self.seen) > _CACHED_WORDS:
             self.seen.clear()
-        new = list(set().union(*filter(None, split)).difference(self.seen))
-        strings = [w[1:] if w[:1] == _FIRST else f" {w}" for w in new]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-            self.seen[w] = array("I", e.ids).tobytes()
+        self._learn(set().union(*filter(None, split)).difference(self.seen))
         for text, words in zip(texts, split):
             if words is None:
                 yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _WORD)
             else:
                 yield np.frombuffer(b"".join(map(self.seen.__getitem__, words)), _WORD)
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words. Letters and digits never join punctuation behind them, so words are cut there."""
+        cut = {w: found.end() for w in new if (found := self.head(w))}
+        heads = {w[:cut.get(w, len(w))] for w in new}.difference(self.seen)
+        firsts = {w for w in heads if w[:1] == " "}
+        alone = list({w[end:] for w, end in cut.items()} | {w[1:] for w in firsts})
+        ids = {s: array("I", e.ids).tobytes()
+               for s, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False))}
+        self.seen.update((w, ids[w[1:]]) for w in firsts)
+        # One text of all other words is encoded faster than each alone; a space begins each word's ids.
+        others = list(heads - firsts)
+        [joined] = self.tokenizer.encode_batch_fast(["".join(f" {w}" for w in others)], add_special_tokens=False)
+        joined = np.array(joined.ids, _WORD)
+        starts, joined = np.flatnonzero(self.after_space[joined]) * _WORD.itemsize, joined.tobytes()
+        for w, start, end in zip(others, starts.tolist(), [*starts[1:].tolist(), len(joined)], strict=True):
+            self.seen[w] = joined[start:end]
+        for w, end in cut.items():
+            self.seen[w] = self.seen[w[:end]] + ids[w[end:]]
+
 
 _encoders: dict[str, Encoder] = {}
 

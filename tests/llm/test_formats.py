@@ -74,6 +74,18 @@ def test_id_blocks_decode_and_damage_shows(monkeypatch):
         list(token_store.decode_documents(File(broken), 0, 8))
 
 
+def test_words_add_up_to_the_ids_of_the_text():
+    encoder = token_store.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = np.random.default_rng(3)
+    # Texts made up of pieces at which a tokenizer may cut, or not.
+    pieces = np.array([" ", " ", " ", "\n", "\t", "\u00a0", "ab", "The", "Zé", "e\u0301", "7", "²", "_", "&&", ".", "'", "s",
+                       "'ll", "漢字", "<|endoftext|>", "\u0120", "😀"], object)
+    for _ in range(40):
+        texts = ["".join(rng.choice(pieces, n)) for n in rng.integers(0, 12, 100)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, scratch):
     from tokenizers import Tokenizer
 
