@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from inboxlake.functions import json as J
 from inboxlake.runtime import new_run_dir, table_path
 from inboxlake.sources.sync import read_sync
-from inboxlake.sources.tables import replace_table
+from inboxlake.sources.tables import replace_table, stored
 
 _CASTS = {
     "string": J.as_string,
@@ -502,6 +502,5 @@ def key_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 def model_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether every stored content key of a full build finds its dimension row."""
-    parsed = read_sync(spark, source_dir, "campaign_sync")
-    wide = campaign_wide(parsed)
+    wide = stored(campaign_wide(read_sync(spark, source_dir, "campaign_sync")), "key-integrity")
     return key_integrity({m.name: model_from_wide(wide, m) for m in CAMPAIGN_MODELS})
