@@ -5,23 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlake.runtime import new_run_dir, table_path
+from inboxlake.runtime import table_path
+from inboxlake.sources.tables import stored
+
+__all__ = ["id_and_text", "own_columns", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, f"{name}.parquet"))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    The plan behind it then never runs again, also not after an executor is lost.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` (long) and ``text`` (null becomes empty), whatever else the table holds."""
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"),
