@@ -3,14 +3,18 @@
 Each rule rejects texts that score too high on one measure. Its cutoff is chosen per
 stratum on labelled documents: among a fixed list of cutoffs, the strictest one for
 which an exact binomial test shows that it rejects at most a stated share of good
-documents. The error of all these tests together is bounded by dividing it among
-them, and the allowed share is divided among the rules, so the guarantee holds for
-the rules together and in every stratum at once.
+documents. In a stratum with many good documents each rule is tested alone: the error
+is divided among all tests and the allowed share among the rules. With fewer, the rules
+are tested together, from their loosest cutoffs to their strictest up to the first
+failure, which needs no division. The error is divided among the strata, so the
+guarantee holds for the rules together and in every stratum at once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,19 +119,33 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame,
     certifies no cutoff, and its rules reject nothing.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("good_id")).distinct()
-    rule = F.explode(F.array(*[F.struct(
-        F.lit(name).alias("rule"), F.expr(measure).alias("value"),
-        F.array(*map(F.lit, CUTOFFS[name])).alias("cutoffs")) for name, measure in RULES.items()]))
-    counted = (measured.join(good, measured["doc_id"] == good["good_id"]).select("stratum", rule.alias("r"))
-               .select("stratum", "r.rule", F.col("r.value").alias("value"), F.explode("r.cutoffs").alias("cutoff"))
-               .groupBy("stratum", "rule", "cutoff")
-               .agg(F.count("*").alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("rejected")))
-    share = F.lit(max_false_rejection / len(RULES))
+    values = measured.join(good, measured["doc_id"] == good["good_id"]).select(
+        "stratum", *[F.expr(measure).alias(name) for name, measure in RULES.items()])
+    steps = list(zip(*[sorted(CUTOFFS[name], reverse=True) for name in RULES]))
+    tests = [("", i, [*zip(RULES, step)]) for i, step in enumerate(steps)] + [
+        (name, i, [(name, step[k])]) for k, name in enumerate(RULES) for i, step in enumerate(steps)]
+    counts = values.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*[F.struct(
+        F.lit(name).alias("tested"), F.lit(i).alias("step"),
+        F.count_if(reduce(or_, [F.col(rule) > cutoff for rule, cutoff in cutoffs])).alias("rejected"))
+        for name, i, cutoffs in tests]).alias("tests"))
     strata = measured.select(F.count_distinct("stratum")).first()[0]
-    level = math.log(max_error / sum(map(len, CUTOFFS.values())) / max(1, strata))
-    return (counted.filter(F.col("rejected") < share * F.col("n"))
-            .filter(binomial_log_tail(F.col("rejected"), F.col("n"), share) <= level)
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    error = math.log(max_error / max(1, strata))
+    alone, alone_error = max_false_rejection / len(RULES), error - math.log(len(RULES) * len(steps))
+    # Only the number of good documents decides how a stratum is tested, never their values.
+    apart = F.col("n") * math.log1p(-alone) <= alone_error
+    share = F.when(apart, alone).otherwise(max_false_rejection)
+    passed = (F.col("rejected") < share * F.col("n")) & (
+        binomial_log_tail(F.col("rejected"), F.col("n"), share) <= F.when(apart, alone_error).otherwise(error))
+    tested = (counts.select("stratum", "n", F.inline("tests")).filter((F.col("tested") != "") == apart)
+              .withColumn("passed", passed).groupBy("stratum", "tested")
+              .agg(F.max(F.when(F.col("passed"), F.col("step"))).alias("last"),
+                   F.min(F.when(~F.col("passed"), F.col("step"))).alias("failed")))
+    # The joint list ends at its first failure.
+    last = F.when(F.col("tested") == "", F.coalesce(F.col("failed") - 1, "last")).otherwise(F.col("last"))
+    cutoffs = F.array(*[F.struct(F.lit(name).alias("rule"), F.get(F.array(*map(F.lit, column)), last).alias("cutoff"))
+                        for name, column in zip(RULES, zip(*steps))])
+    return (tested.filter(last >= 0).select("stratum", "tested", F.inline(cutoffs))
+            .filter("tested in ('', rule)").select("stratum", "rule", "cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -89,6 +89,18 @@ def test_cutoffs_need_enough_good_documents(spark):
     assert not any(stratum == "little" for stratum, _ in found)
 
 
+def test_few_good_documents_certify_the_rules_together(spark):
+    measured = spark.range(600).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 230, "clean").when(F.col("id") < 500, "mixed")
+        .otherwise("little").alias("stratum"), F.lit(100).alias("n_words"), F.lit(0).alias("n_repeat_words"),
+        F.lit(0).alias("n_dup_lines"),
+        F.when((F.col("id") >= 230) & (F.col("id") % 20 == 0), 30).otherwise(0).alias("n_symbols"))
+    labels = spark.range(600).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    found = {(r.stratum, r.rule): r.cutoff for r in quality_rules.choose_cutoffs(measured, labels).collect()}
+    assert found == {("clean", name): cutoffs[0] for name, cutoffs in quality_rules.CUTOFFS.items()} | {
+        ("mixed", name): cutoffs[4] for name, cutoffs in quality_rules.CUTOFFS.items()}
+
+
 def test_reworded_benchmark_items_are_found(spark):
     item = ("Tom has 3 red apples and gives 2 apples to his older sister, who walks 5 km to school every day "
             "with Tom.")
