@@ -49,16 +49,22 @@ def _windows(words: Column) -> Column:
         *[F.get(words, i + k) for k in range(WINDOW_WORDS)])))
 
 
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """``(item_key, item_id, item)``: each text of each item once, whatever rows repeat it."""
+    return benchmark.filter("item_id is not null").select(
+        F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item")).distinct().select(
+        F.xxhash64("item_id", "item").alias("item_key"), "item_id", "item")
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``(item_id, item_at, n_windows, hash)`` of every window with enough plain words."""
+    """``(item_key, item_at, n_windows, hash)`` of every window with enough plain words."""
     plain = F.size(F.filter(F.slice("words", F.col("item_at") + 1, WINDOW_WORDS),
                             lambda w: ~w.isin("#", "%", "@")))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"),
-                             template_words(F.col("text")).alias("words"))
-    found = items.select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "hash"))
+    items = benchmark_items(benchmark).select("item_key", template_words(F.col("item")).alias("words"))
+    found = items.select("item_key", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "hash"))
     found = found.filter(plain >= PLAIN_WORDS)
-    total = found.groupBy("item_id").agg(F.count("*").alias("n_windows"))
-    return found.join(total, "item_id").select("item_id", "item_at", "n_windows", "hash").distinct()
+    total = found.groupBy("item_key").agg(F.count("*").alias("n_windows"))
+    return found.join(total, "item_key").select("item_key", "item_at", "n_windows", "hash")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null texts and texts shorter than a window match nothing, and so do benchmark items
     that short. Rows with a null id on either side are ignored. Repeated rows count once.
     """
-    windows = stored(benchmark_windows(benchmark.filter("item_id is not null")), "benchmark-windows")
+    windows = stored(benchmark_windows(benchmark), "benchmark-windows")
     if windows.count() <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     text = id_and_text(docs).filter("doc_id is not null")
@@ -75,12 +81,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", F.posexplode(_windows(F.col("words"))).alias("doc_at", "hash"))
     aligned = stored(
         found.join(windows, "hash")
-        .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .groupBy("doc_id", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .agg((F.count_distinct("item_at") / F.max("n_windows")).alias("coverage"),
              F.min("item_at").alias("first"), F.max("item_at").alias("last"))
         .filter(F.col("coverage") >= MIN_COVERAGE), "benchmark-matches")
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item"))
-    words = (aligned.join(items.dropDuplicates(["item_id"]), "item_id").join(text, "doc_id")
+    words = (aligned.join(benchmark_items(benchmark), "item_key").join(text, "doc_id")
              .withColumn("size", F.col("last") - F.col("first") + WINDOW_WORDS)
              .withColumn("a", F.slice(template_words(F.col("item"), True), F.col("first") + 1, F.col("size")))
              .withColumn("b", F.slice(template_words(F.col("text"), True),

@@ -114,3 +114,10 @@ def test_reworded_benchmark_items_are_found(spark):
     kept = decontamination.without_benchmark(docs, items)
     assert {r.doc_id for r in kept.collect()} == set(range(6)) - got and kept.columns == docs.columns
     assert decontamination.contaminated(docs.filter("false"), items).count() == 0
+
+
+def test_repeated_benchmark_rows_count_once(spark):
+    item, other = prose(11, 40), prose(12, 40)
+    items = spark.createDataFrame([(1, item)] * 4 + [(1, other)], "item_id long, text string")
+    got = decontamination.contaminated(documents(spark, [item, prose(13, 90), other]), items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in got} == {(0, 1, 1.0), (2, 1, 1.0)}
