@@ -2,9 +2,11 @@
 
 Texts become templates: numbers, capitalised words and units after a number turn into
 typed placeholders. Windows of the benchmark's templates are hash-joined with those of
-all documents. Where enough windows of an item line up, the values behind the
-placeholders are compared: a re-parameterised question replaces each value by one
-other value throughout, while chance matches do not.
+all documents. Words put in or left out move the rest of a copy, so windows count together
+where they are moved by a few words at most. Where enough windows of an item line up, or
+enough words in a row, the values behind the placeholders are compared: a
+re-parameterised question replaces each value by one other value throughout, while
+chance matches do not.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ WINDOW_WORDS = 8
 PLAIN_WORDS = 4
 #: Least share of an item's windows that must line up in a document.
 MIN_COVERAGE = 0.3
+#: So many words of an item in a row are a match, however long the item is.
+RUN_WORDS = 13
+#: Windows count together if words put in or left out move them by at most so many places.
+MAX_DRIFT = 8
 #: Least share of placeholder values that are replaced consistently.
 MIN_CONSISTENCY = 0.8
 #: Benchmark windows are broadcast up to this number (about 24 bytes each), joined by shuffle beyond it.
@@ -67,6 +73,22 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return found.join(total, "item_key").select("item_key", "item_at", "n_windows", "hash")
 
 
+def _covered(places: Column) -> Column:
+    """The places of all words in the windows that begin at ``places``."""
+    return F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(i, i + WINDOW_WORDS - 1))))
+
+
+def _longest_run(places: Column) -> Column:
+    """Most words in a row that windows at the sorted ``places`` cover."""
+    def add(acc: Column, place: Column) -> Column:
+        start = F.when(place <= acc["end"], acc["start"]).otherwise(place)
+        end = place + WINDOW_WORDS
+        return F.struct(start.alias("start"), end.alias("end"), F.greatest(acc["most"], end - start).alias("most"))
+
+    none = F.struct(F.lit(0).alias("start"), F.lit(-1).alias("end"), F.lit(0).alias("most"))
+    return F.aggregate(places, none, add, lambda acc: acc["most"])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, coverage, slot_consistency)`` of every item found in a document.
 
@@ -79,18 +101,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text = id_and_text(docs).filter("doc_id is not null")
     found = text.select("doc_id", template_words(F.col("text")).alias("words")).select(
         "doc_id", F.posexplode(_windows(F.col("words"))).alias("doc_at", "hash"))
+    shifted = (found.join(windows, "hash")
+               .groupBy("doc_id", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+               .agg(F.array_sort(F.collect_set("item_at")).alias("places"), F.max("n_windows").alias("n_windows")))
+    # Each shift is looked at alone and in two overlapping ranges, so that near shifts share one.
+    near = F.floor(F.col("shift") / MAX_DRIFT)
+    ranges = F.array(*[F.struct(F.lit(alone).alias("alone"), at.cast("long").alias("at"))
+                       for alone, at in ((True, F.col("shift")), (False, near), (False, near + 1))])
     aligned = stored(
-        found.join(windows, "hash")
-        .groupBy("doc_id", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        .agg((F.count_distinct("item_at") / F.max("n_windows")).alias("coverage"),
-             F.min("item_at").alias("first"), F.max("item_at").alias("last"))
-        .filter(F.col("coverage") >= MIN_COVERAGE), "benchmark-matches")
+        shifted.withColumn("range", F.explode(ranges)).withColumn("run", _longest_run(F.col("places")))
+        .groupBy("doc_id", "item_key", "range")
+        .agg(F.collect_list(F.struct("shift", "places")).alias("matches"),
+             F.max("run").alias("run"), F.max("n_windows").alias("n_windows"))
+        .withColumn("coverage", F.size(F.array_distinct(F.flatten("matches.places"))) / F.col("n_windows"))
+        .filter((F.col("coverage") >= MIN_COVERAGE) | (F.col("run") >= RUN_WORDS)), "benchmark-matches")
     words = (aligned.join(benchmark_items(benchmark), "item_key").join(text, "doc_id")
-             .withColumn("size", F.col("last") - F.col("first") + WINDOW_WORDS)
-             .withColumn("a", F.slice(template_words(F.col("item"), True), F.col("first") + 1, F.col("size")))
-             .withColumn("b", F.slice(template_words(F.col("text"), True),
-                                      F.col("first") + F.col("shift") + 1, F.col("size"))))
-    slots = F.array_distinct(F.filter(F.arrays_zip("a", "b"), lambda p: p["a"].rlike("^[#%@]")))
+             .withColumn("words", F.array(F.struct(template_words(F.col("item"), True).alias("a"),
+                                                   template_words(F.col("text"), True).alias("b")))))
+
+    def pairs(words: Column) -> Column:
+        return F.flatten(F.transform("matches", lambda m: F.transform(_covered(m["places"]), lambda i: F.struct(
+            F.get(words["a"], i).alias("a"), F.get(words["b"], (i + m["shift"]).cast("int")).alias("b")))))
+
+    slots = F.array_distinct(F.filter(F.flatten(F.transform("words", pairs)), lambda p: p["a"].rlike("^[#%@]")))
     consistency = F.when(F.size("slots") == 0, 1.0).otherwise(
         F.size(F.array_distinct(F.col("slots.a"))) / F.size("slots"))
     return (words.select("doc_id", "item_id", "coverage", slots.alias("slots"))

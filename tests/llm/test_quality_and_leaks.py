@@ -121,3 +121,14 @@ def test_repeated_benchmark_rows_count_once(spark):
     items = spark.createDataFrame([(1, item)] * 4 + [(1, other)], "item_id long, text string")
     got = decontamination.contaminated(documents(spark, [item, prose(13, 90), other]), items).collect()
     assert {(r.doc_id, r.item_id, r.coverage) for r in got} == {(0, 1, 1.0), (2, 1, 1.0)}
+
+
+def test_excerpts_and_interrupted_copies_are_found(spark):
+    long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
+    short = "how many of the small boats in the old harbour were painted green before the first storm of last winter came"
+    words = short.split()
+    texts = [f"{prose(14, 60)} {' '.join(long.split()[120:170])} {prose(15, 60)}",
+             " ".join([*words[:10], "really", *words[10:]]), prose(16, 200), " ".join(long.split()[:10])]
+    items = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    got = decontamination.contaminated(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 2)}
