@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, capitalised words and units after a number turn into
 typed placeholders. Windows of the benchmark's templates are hash-joined with those of
-all documents. Words put in or left out move the rest of a copy, so windows count together
+all documents, and so are windows that keep their names in lower case, since a copy in
+other case has other names. Words put in or left out move the rest of a copy, so windows count together
 where they are moved by a few words at most. Where enough windows of an item line up, or
 enough words in a row, the values behind the placeholders are compared: a
 re-parameterised question replaces each value by one other value throughout, while
@@ -34,18 +35,20 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l gal s sec min h hr hrs
          "pounds dollars euros cents percent").split()
 
 
-def template_words(text: Column, values: bool = False) -> Column:
+def template_words(text: Column, values: bool = False, names: bool = True) -> Column:
     """Lower-case words with placeholders: # a number, % a unit after a number, @ a name.
 
-    Names are words with a capital first letter. With ``values``, each placeholder is
-    followed by the text that it stands for.
+    Names are words with a capital first letter; without ``names`` they stay words. With
+    ``values``, each placeholder is followed by the text that it stands for. The number
+    of words depends on neither, nor on the case of the text.
     """
     keep = (lambda mark, group: f"{mark}${group}") if values else (lambda mark, _: mark)
     words = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")
-    words = F.regexp_replace(words, r"(?<!\S)(\p{Lu}\S*)", keep("@", 1))
-    words = F.regexp_replace(words, rf"(?<!\S)(\d+) ?({'|'.join(UNITS)})(?!\S)",
+    words = F.regexp_replace(words, rf"(?<!\S)(\d+) ?((?i:{'|'.join(UNITS)}))(?!\S)",
                              f"{keep('#', 1)} {keep('%', 2)}")
     words = F.regexp_replace(words, r"(?<!\S)(\d\S*)", keep("#", 1))
+    if names:
+        words = F.regexp_replace(words, r"(?<!\S)(\p{Lu}\S*)", keep("@", 1))
     return F.split(F.lower(F.trim(words)), " ")
 
 
@@ -55,6 +58,21 @@ def _windows(words: Column) -> Column:
         *[F.get(words, i + k) for k in range(WINDOW_WORDS)])))
 
 
+def _both_windows(table: DataFrame, text: str, place: str) -> DataFrame:
+    """``table`` with a row per window: its place, its hash and whether names are placeholders in it.
+
+    A window without names is the same either way and has one row.
+    """
+    words = table.withColumns({"plain": template_words(F.col(text), names=False),
+                               "template": template_words(F.col(text))})
+    hashes = words.withColumns({"kept": _windows(F.col("plain")), "named": _windows(F.col("template"))})
+    size = F.size("kept")
+    return (hashes.select("*", F.posexplode(F.concat("kept", F.zip_with(
+        "named", "kept", lambda n, k: F.when(n != k, n)))).alias("at", "hash")).filter("hash is not null")
+        .withColumns({place: F.col("at") % size, "templated": F.col("at") >= size})
+        .drop("at", "kept", "named"))
+
+
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """``(item_key, item_id, item)``: each text of each item once, whatever rows repeat it."""
     return benchmark.filter("item_id is not null").select(
@@ -63,14 +81,24 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``(item_key, item_at, n_windows, hash)`` of every window with enough plain words."""
-    plain = F.size(F.filter(F.slice("words", F.col("item_at") + 1, WINDOW_WORDS),
-                            lambda w: ~w.isin("#", "%", "@")))
-    items = benchmark_items(benchmark).select("item_key", template_words(F.col("item")).alias("words"))
-    found = items.select("item_key", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "hash"))
-    found = found.filter(plain >= PLAIN_WORDS)
-    total = found.groupBy("item_key").agg(F.count("*").alias("n_windows"))
-    return found.join(total, "item_key").select("item_key", "item_at", "n_windows", "hash")
+    """``(item_key, item_at, in_template, n_template, n_windows, hash)`` of windows with enough plain words.
+
+    ``in_template`` says whether enough words are left at this place when names are
+    placeholders; ``n_template`` counts such places and ``n_windows`` all of them.
+    """
+    def enough(words: str) -> Column:
+        return F.size(F.filter(F.slice(words, F.col("item_at") + 1, WINDOW_WORDS),
+                               lambda w: ~w.isin("#", "%", "@"))) >= PLAIN_WORDS
+
+    found = _both_windows(benchmark_items(benchmark).select("item_key", "item"), "item", "item_at").select(
+        "item_key", "item_at", "hash", "templated", enough("template").alias("in_template"),
+        enough("plain").alias("in_plain")).filter(F.when(F.col("templated"), F.col("in_template"))
+                                                  .otherwise(F.col("in_plain")))
+    total = found.groupBy("item_key").agg(
+        F.count_distinct(F.when(F.col("in_template"), F.col("item_at"))).alias("n_template"),
+        F.count_distinct("item_at").alias("n_windows"))
+    return found.join(total, "item_key").select(
+        "item_key", "item_at", "in_template", "n_template", "n_windows", "hash")
 
 
 def _covered(places: Column) -> Column:
@@ -99,11 +127,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if windows.count() <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     text = id_and_text(docs).filter("doc_id is not null")
-    found = text.select("doc_id", template_words(F.col("text")).alias("words")).select(
-        "doc_id", F.posexplode(_windows(F.col("words"))).alias("doc_at", "hash"))
+    found = _both_windows(text, "text", "doc_at").select("doc_id", "doc_at", "hash")
     shifted = (found.join(windows, "hash")
                .groupBy("doc_id", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-               .agg(F.array_sort(F.collect_set("item_at")).alias("places"), F.max("n_windows").alias("n_windows")))
+               .agg(F.array_sort(F.collect_set("item_at")).alias("places"),
+                    F.collect_set(F.when(F.col("in_template"), F.col("item_at"))).alias("in_template"),
+                    F.max("n_template").alias("n_template"), F.max("n_windows").alias("n_windows")))
     # Each shift is looked at alone and in two overlapping ranges, so that near shifts share one.
     near = F.floor(F.col("shift") / MAX_DRIFT)
     ranges = F.array(*[F.struct(F.lit(alone).alias("alone"), at.cast("long").alias("at"))
@@ -111,9 +140,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = stored(
         shifted.withColumn("range", F.explode(ranges)).withColumn("run", _longest_run(F.col("places")))
         .groupBy("doc_id", "item_key", "range")
-        .agg(F.collect_list(F.struct("shift", "places")).alias("matches"),
-             F.max("run").alias("run"), F.max("n_windows").alias("n_windows"))
-        .withColumn("coverage", F.size(F.array_distinct(F.flatten("matches.places"))) / F.col("n_windows"))
+        .agg(F.collect_list(F.struct("shift", "places", "in_template")).alias("matches"), F.max("run").alias("run"),
+             F.max("n_template").alias("n_template"), F.max("n_windows").alias("n_windows"))
+        # Renamed copies can only match where a template has enough words, so these places also count alone.
+        .withColumn("coverage", F.greatest(
+            F.size(F.array_distinct(F.flatten("matches.places"))) / F.col("n_windows"),
+            F.size(F.array_distinct(F.flatten("matches.in_template"))) / F.nullif(F.col("n_template"), F.lit(0))))
         .filter((F.col("coverage") >= MIN_COVERAGE) | (F.col("run") >= RUN_WORDS)), "benchmark-matches")
     words = (aligned.join(benchmark_items(benchmark), "item_key").join(text, "doc_id")
              .withColumn("words", F.array(F.struct(template_words(F.col("item"), True).alias("a"),
@@ -121,7 +153,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def pairs(words: Column) -> Column:
         return F.flatten(F.transform("matches", lambda m: F.transform(_covered(m["places"]), lambda i: F.struct(
-            F.get(words["a"], i).alias("a"), F.get(words["b"], (i + m["shift"]).cast("int")).alias("b")))))
+            F.get(words["a"], i).alias("a"),
+            F.ltrim(F.get(words["b"], (i + m["shift"]).cast("int")), F.lit("@")).alias("b")))))
 
     slots = F.array_distinct(F.filter(F.flatten(F.transform("words", pairs)), lambda p: p["a"].rlike("^[#%@]")))
     consistency = F.when(F.size("slots") == 0, 1.0).otherwise(

@@ -132,3 +132,11 @@ def test_excerpts_and_interrupted_copies_are_found(spark):
     items = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
     got = decontamination.contaminated(documents(spark, texts), items).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 2)}
+
+
+def test_copies_in_other_case_are_found(spark):
+    item = "Where did Anna Berg and Tom Hill of North Bay put 5 km of Red Rope before The Great Storm came to Town?"
+    docs = documents(spark, [item.lower(), item.upper(), item.title(), prose(17, 200)])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.coverage, r.slot_consistency) for r in got} == {(i, 1.0, 1.0) for i in range(3)}
