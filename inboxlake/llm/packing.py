@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inboxlake.llm.simhash import near_duplicate_components
 from inboxlake.llm.tables import read_table, stored
 from inboxlake.runtime import ship_package
 
@@ -130,5 +131,8 @@ def pack(docs: DataFrame, length: Column | None = None, cluster: Column | None =
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where every piece of every document goes in the training sequences."""
-    return pack(read_table(spark, source_dir, "documents"))
+    """Where every piece of every document goes in the training sequences, near copies apart."""
+    docs = read_table(spark, source_dir, "documents")
+    found = near_duplicate_components(docs).select(F.col("doc_id").alias("found_id"), "component_id").distinct()
+    named = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["found_id"]), "left")
+    return pack(named, cluster=F.col("component_id"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inboxlake.llm import chat_format, packing, token_store, warc
-from tests.llm.helpers import documents, odd_texts
+from tests.llm.helpers import documents, odd_texts, prose
 
 
 def test_turns_survive_the_template(spark):
@@ -100,6 +100,15 @@ def test_token_files_hold_what_the_tokenizer_says(spark, scratch):
         at += len(ids)
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    text = prose(21, 90)
+    docs = spark.createDataFrame([(1, text, "a"), (2, text.upper(), "b"), (3, prose(22, 90), "c")],
+                                 "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r.bin_id for r in packing.packed_documents(spark, scratch).collect()}
+    assert len(rows) == 3 and rows[1] != rows[2]
+
+
 def test_packing_keeps_everything_and_conflicts_apart(spark):
     docs = documents(spark)
     rows = packing.pack(docs, capacity=600).collect()
