@@ -18,7 +18,7 @@ def test_profile_equals_plain_counts(spark):
                                   (5, None, "fr")], "doc_id long, text string, lang string")
     got = {}
     for lang, rank, gram in L.language_profiles(docs).collect():
-        got.setdefault(lang, {})[rank] = gram
+        got.setdefault(lang, {})[rank] = L.gram_text(gram)
     assert got.keys() == {"en", "de"}
     for lang, text in (("en", ENGLISH), ("de", GERMAN)):
         counts = Counter()
@@ -42,7 +42,14 @@ def test_odd_texts(spark):
 
 
 def test_no_letter_is_unknown():
-    assert L.nearest_language("12 ½ ² __ -- 2024", {"en": {"t": 1}}) == ("und", 0.0)
+    assert L.Profiles([("en", 1, 116 << 42)]).nearest("12 ½ ² __ -- 2024") == ("und", 0.0)
+
+
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    whole = L.count_grams(GERMAN)
+    monkeypatch.setattr(L, "CHARS_AT_ONCE", 7)
+    parts = L.count_grams(GERMAN)
+    assert whole[0].tolist() == parts[0].tolist() and whole[1].tolist() == parts[1].tolist()
 
 
 def test_held_out_accuracy(spark, data_dir):
