@@ -1,9 +1,8 @@
-"""Versioned records: latest version per key, status runs and state upserts.
+"""Versioned records: latest version per key and status runs.
 
 Syncs deliver every record many times: re-deliveries of the same envelope,
 and new versions of the same object as it changes. These operators pick the
-current version, compress version histories into validity ranges, and merge
-new batches into a current-state table.
+current version and compress version histories into validity ranges.
 """
 
 from __future__ import annotations
@@ -68,19 +67,5 @@ def status_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], status
     return runs.withColumn("valid_to", F.lead("valid_from").over(w2)).drop("_first")
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """Merge a batch of versions into a current-state table.
-
-    Both frames have the same columns. For every key the row with the greatest
-    ``order`` wins, so an older record never overwrites a newer one, and
-    re-applying a batch changes nothing.
-    """
-    columns = current.columns
-    values = [c for c in columns if c not in keys]
-    return latest_by(current.unionByName(batch.select(*columns)), keys, order, values) \
-        .select(*columns)
-
-
 def null_if_empty(col: Column) -> Column:
     return F.when(col == F.lit(""), F.lit(None)).otherwise(col)

@@ -1,10 +1,8 @@
-"""Table sinks: replace a table with a query result, append to it, or add a whole new version."""
+"""Table sinks: replace a table with a query result, append to it, or store it to be read again."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from inboxlake.runtime import new_run_dir
 
@@ -34,24 +32,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-VERSION_COLUMN = "table_version"
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write a whole new version of a table beside the earlier ones; a retry overwrites only its own."""
-    replace_table(df, f"{path.rstrip('/')}/{VERSION_COLUMN}={version}")
-
-
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION_COLUMN}={version}")
-
-
-def newest_version(spark: SparkSession, path: str) -> int:
-    """Number of the newest version that has rows; 0 if there is none."""
-    try:
-        found = spark.read.parquet(path).agg(F.max(VERSION_COLUMN)).first()[0]
-    except AnalysisException:
-        return 0
-    return found or 0

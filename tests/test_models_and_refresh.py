@@ -220,18 +220,6 @@ def test_latest_versions_break_ties_by_raw_id(spark):
     assert row.campaign_status == "b"
 
 
-def test_campaign_state_upsert_never_lets_an_older_record_win(spark):
-    from inboxlake.plans.campaigns import campaign_versions, merge_campaign_state
-
-    new = [envelope({**campaign("c1", None), "status": "sent"}, "r2", 20)]
-    old = [envelope({**campaign("c1", None), "status": "save"}, "r1", 10)]
-    state, seen = merge_campaign_state(None, campaign_versions(raw_frame(spark, new)), None)
-    state, seen = merge_campaign_state(state, campaign_versions(raw_frame(spark, old)), seen)
-    state, seen = merge_campaign_state(state, campaign_versions(raw_frame(spark, old)), seen)
-    row = state.first()
-    assert (row.campaign_status, row.versions) == ("sent", 2)
-
-
 def test_refresh_equals_semi_joins_of_the_full_build_on_the_delta_keys(spark, scratch):
     from inboxlake.operators.keys import distinct_semi_join, semi_join_keys
 
@@ -256,25 +244,6 @@ def test_refresh_equals_semi_joins_of_the_full_build_on_the_delta_keys(spark, sc
             sorted(map(tuple, want.collect()), key=repr), model.name
 
 
-def test_member_upsert_keeps_the_latest_change_per_list_and_member(spark):
-    from inboxlake.plans.members import latest_members, member_rows, merge_members
-
-    def member(status: str, changed: str, address: str = " Ann@Example.COM ") -> dict:
-        return {"id": "m1", "list_id": "l1", "email_address": address, "status": status,
-                "last_changed": changed, "member_rating": 2, "vip": False, "language": "",
-                "merge_fields": {"FNAME": " Ann "}}
-
-    first = member_rows(activity_frame(spark, [envelope(member("subscribed", "2024-01-01T00:00:00+00:00"), "r1")]))
-    newer = member_rows(activity_frame(spark, [envelope(member("unsubscribed", "2024-03-01T00:00:00+00:00"), "r2")]))
-    older = member_rows(activity_frame(spark, [envelope(member("cleaned", "2023-12-01T00:00:00+00:00"), "r3")]))
-    state = latest_members(first)
-    state = merge_members(state, newer)
-    state = merge_members(state, older)
-    row = state.first()
-    assert (row.status, row.email_address, row.first_name, row.language) == \
-        ("unsubscribed", "ann@example.com", "Ann", None)
-
-
 def test_key_integrity_finds_keys_without_dimension_rows(spark):
     docs = [envelope(campaign("c1", "2024-01-01T00:00:00+00:00", {"opens": True}), "r1"),
             envelope(campaign("c2", "2024-01-02T00:00:00+00:00", {"opens": False}), "r2"),
@@ -309,20 +278,6 @@ def test_a_run_id_used_before_a_rebuild_is_a_new_run_after_it(spark, scratch):
     assert models.read_model(spark, scratch, EMAIL_ACTIVITY).count() == 3
 
 
-def test_stored_campaign_state_ignores_replayed_older_batches(spark, scratch):
-    from inboxlake.plans.campaigns import campaign_versions, merge_campaign_batch
-
-    def batch(*rows):
-        return campaign_versions(raw_frame(spark, [
-            envelope({**campaign(c, None), "status": status}, f"{c}{at}", at) for c, status, at in rows]))
-
-    old, new = batch(("a", "save", 1), ("b", "save", 1)), batch(("a", "sent", 2), ("c", "save", 2))
-    for step in (old, new, old):
-        state = merge_campaign_batch(spark, scratch, step)
-    got = {r.campaign_id: (r.campaign_status, r.versions) for r in state.collect()}
-    assert got == {"a": ("sent", 2), "b": ("save", 1), "c": ("save", 1)}
-
-
 def test_every_model_column_reads_its_own_field(spark):
     # Made-up records with another value in every field, nested as the sync delivers them.
     values = {"boolean": lambda n: n % 2 == 0, "int": lambda n: 1000 + n, "float": lambda n: n + 0.5,
