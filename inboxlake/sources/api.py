@@ -64,8 +64,8 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for rec in batch[fields].to_dict("records"):
+                rows = []
                 for attempt in range(1, max_attempts + 1):
                     called_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     status, body, error = None, None, None
@@ -84,8 +84,9 @@ def fetch_requests(requests: DataFrame, fetch: Fetch, wait_seconds: float = 5.0,
                         break
                     if attempt < max_attempts:
                         sleep(wait_seconds)
-            yield pd.DataFrame(rows, columns=["call_id", *fields, "attempt", "called_at",
-                                              "http_status", "error", "body"])
+                # Handed on at once, so a task never holds more than one response.
+                yield pd.DataFrame(rows, columns=["call_id", *fields, "attempt", "called_at",
+                                                  "http_status", "error", "body"])
 
     calls = requests.select(*fields).repartition(partitions).mapInPandas(call_all, CALL_SCHEMA)
     return calls.withColumn("call_id", F.xxhash64("request_id", "attempt"))
