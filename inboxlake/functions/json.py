@@ -23,8 +23,10 @@ from pyspark.sql.types import VariantType
 
 _SIMPLE_KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
-# Quoted text (kept), or the ".0" at the end of a number (dropped).
-_QUOTED_OR_ZERO = r'("(?:[^"\\]++|\\.)*+")|(?<=\d)\.0(?=[,\]}]|$)'
+# JSON text cut into quoted texts, numbers and everything between them.
+_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?\d++(?:\.\d++)?(?:E-?\d++)?|[^"\d-]++'
+# A number that was written with an exponent keeps a fraction or an exponent.
+_MAYBE_FLOAT = r'\.0(?:[,\]}]|$)|\dE-?\d'
 
 # Salt of the second half of a 128-bit value identity; any constant works as
 # long as it never changes between runs.
@@ -91,13 +93,28 @@ def canonical_json(v: Column | str) -> Column:
     return F.to_json(_col(v))
 
 
+def _plain_number(token: Column) -> Column:
+    """A number without exponent and without zeros at its end; other text as it is."""
+    def plain(places: int) -> Column:
+        return F.call_function("format_number", token.try_cast(f"decimal(38,{places})"), F.lit("0" + ("." + "#" * places if places else "")))
+
+    # Floating-point numbers have 17 digits, so those from ten million on have 9 places at most.
+    large, small = F.coalesce(plain(9), plain(0), token), F.coalesce(plain(38), token)
+    return F.when(token.rlike(r"^-?\d+\.0$"), F.regexp_replace(token, r"\.0$", "")) \
+        .when(token.rlike(r"^-?[\d.]+E\d+$"), large) \
+        .when(token.rlike(r"^-?[\d.]+E-\d+$"), small).otherwise(token)
+
+
 def comparable_json(v: Column | str) -> Column:
-    """Canonical text in which equal numbers are equal too: ``100.0`` and ``1e2`` read ``100``.
+    """Canonical text in which equal numbers are equal too: ``1e7`` reads ``10000000``.
 
-    Text inside quotes is passed over as a whole and never changes. Numbers from ten
-    million on that are written with an exponent keep it.
+    Only texts that may hold a number written with an exponent are taken apart. Numbers
+    too large or too small for 38 digits keep their exponent however they are written.
     """
-    return F.regexp_replace(canonical_json(v), _QUOTED_OR_ZERO, "$1")
+    text = canonical_json(v)
+    float_like = (text.contains(".0") | text.contains("E")) & text.rlike(_MAYBE_FLOAT)
+    plain = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)), _plain_number), "")
+    return F.when(float_like, plain).otherwise(text)
 
 
 def content_key(v: Column | str) -> Column:

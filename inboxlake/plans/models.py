@@ -445,7 +445,7 @@ def key_laws(parsed: DataFrame) -> DataFrame:
         value = J.get("payload", *name.split("."))
         entries.append(F.struct(
             F.lit(name).alias("object_name"),
-            F.coalesce(J.canonical_json(value), missing).alias("value_text"),
+            F.coalesce(J.comparable_json(value), missing).alias("value_text"),
             J.content_key(value).alias("key"),
         ))
     exploded = parsed.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

@@ -106,3 +106,18 @@ def test_sessions_keep_events_without_an_email_id(spark):
         "email_id", "campaign_id", "cast(t as timestamp_ntz) event_time")
     got = {(r.email_id, r.events, r.campaigns) for r in sessionize(events).collect()}
     assert got == {(None, 2, 2), ("e", 1, 1)}
+
+
+def test_equal_numbers_share_a_key_however_they_are_written(spark):
+    same = [["10000000", "1e7", "1.0E7", "1E+7", "10000000.0"], ["-12345678.9012", "-1.23456789012e7"],
+            ["0.00001", "1e-5", "10e-6"], ["100", "1e2", "100.00"], ["0.001", "1e-3"], ["0", "0.0", "0e5"],
+            ["1000000000000000000000000000000", "1e30"], ['{"a":[1e7,"1e7 \\" 1.0"]}', '{"a":[10000000,"1e7 \\" 1.0"]}'],
+            ['"1e7"'], ['"10000000"'], ["123456789012345678"], ["1.5e300"], ["0.05"], ['"5.0"']]
+    rows = [(i, text) for i, group in enumerate(same) for text in group]
+    found = spark.createDataFrame(rows, "group_no int, text string") \
+        .select("group_no", "text", J.content_key(F.parse_json("text")).alias("key")).collect()
+    keys = {}
+    for r in found:
+        keys.setdefault(r.group_no, set()).add(r.key)
+    assert {g: len(k) for g, k in keys.items() if len(k) > 1} == {}
+    assert len(set.union(*keys.values())) == len(same)
