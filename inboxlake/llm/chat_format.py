@@ -1,7 +1,8 @@
 """One chat template for records of many layouts.
 
 The field paths of a record, nested ones included, make up its fingerprint. It picks a
-declared mapping that turns the record into canonical turns of role and text. The turns
+declared mapping that turns the record into canonical turns of role and text; fields that
+the mapping does not use are left out of it. The turns
 are written in one template, with a mask of the text that a model should learn from.
 Control strings inside texts are escaped, so the turns can be read back exactly.
 """
@@ -23,7 +24,7 @@ _ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "ass
 
 @dataclass(frozen=True)
 class Layout:
-    """A mapping for records with exactly these field paths.
+    """A mapping for records that have these field paths, whatever else they hold.
 
     ``turns`` names the array that holds the turns, with ``role`` and ``text`` inside
     it. Without it, ``fields`` lists (field, role) in order of the conversation.
@@ -34,10 +35,10 @@ class Layout:
     text: str = ""
     fields: tuple[tuple[str, str], ...] = ()
 
-    def shape(self) -> str:
+    def paths(self) -> tuple[str, ...]:
         if self.turns:
-            return f"OBJECT<{self.turns}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
-        return f"OBJECT<{', '.join(sorted(name for name, _ in self.fields))}>"
+            return f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"
+        return tuple(name for name, _ in self.fields)
 
     def read(self, record: Column) -> Column:
         if not self.turns:
@@ -51,15 +52,16 @@ class Layout:
             _canonical_role(t[self.role]).alias("role"), F.coalesce(t[self.text], F.lit("")).alias("text")))
 
 
+#: Where several layouts fit a record, the last of them is used.
 LAYOUTS = (
-    Layout(turns="messages", role="role", text="content"),
-    Layout(turns="conversations", role="from", text="value"),
     Layout(fields=(("prompt", "user"), ("completion", "assistant"))),
     Layout(fields=(("prompt", "user"), ("response", "assistant"))),
     Layout(fields=(("question", "user"), ("answer", "assistant"))),
     Layout(fields=(("instruction", "user"), ("output", "assistant"))),
     Layout(fields=(("system", "system"), ("prompt", "user"), ("completion", "assistant"))),
     Layout(fields=(("instruction", "system"), ("input", "user"), ("output", "assistant"))),
+    Layout(turns="conversations", role="from", text="value"),
+    Layout(turns="messages", role="role", text="content"),
 )
 
 
@@ -70,22 +72,33 @@ def _canonical_role(role: Column) -> Column:
     return out
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a variant; values and their types do not matter."""
-    return F.xxhash64(F.regexp_replace(
-        F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[A-Z_]+(\([\d, ]+\))?", ""))
+def _has_path(record: Column, path: str) -> Column:
+    """Whether a record has a field, or any element of its list has it."""
+    outer, _, inner = path.partition("[].")
+    if not inner:
+        return F.try_variant_get(record, f"$.{path}", "variant").isNotNull()
+    elements = F.try_variant_get(record, f"$.{outer}", "array<variant>")
+    return F.coalesce(F.exists(elements, lambda e: F.try_variant_get(e, f"$.{inner}", "variant").isNotNull()),
+                      F.lit(False))
+
+
+def fingerprint(record: Column, paths: tuple[str, ...]) -> Column:
+    """Hash of those of the nested field ``paths`` that a variant has; values and their types do not matter."""
+    return F.xxhash64(F.concat_ws("\n", *[F.when(_has_path(record, p), F.lit(p)) for p in paths]))
 
 
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
     """Turns ``array<struct<role, text>>`` of a variant record.
 
-    Null and missing texts and roles are empty strings. A record whose fingerprint has no
-    layout gives null, as does a null record; an empty list of turns has no paths inside
-    and gives null too.
+    Null and missing texts and roles are empty strings. A record that no layout fits
+    gives null, as does a null record; an empty list of turns has no paths inside and
+    gives null too.
     """
-    own, out = fingerprint(record), F.lit(None)
+    out = F.lit(None)
     for layout in layouts:
-        out = F.when(own == F.xxhash64(F.lit(layout.shape())), layout.read(record)).otherwise(out)
+        paths = layout.paths()
+        fits = fingerprint(record, paths) == F.xxhash64(F.lit("\n".join(paths)))
+        out = F.when(fits, layout.read(record)).otherwise(out)
     return out
 
 

@@ -52,10 +52,10 @@ def template_words(text: Column, values: bool = False, names: bool = True) -> Co
     return F.split(F.lower(F.trim(words)), " ")
 
 
-def _windows(words: Column) -> Column:
-    last = F.size(words) - WINDOW_WORDS
+def _windows(word_hashes: Column) -> Column:
+    last = F.size(word_hashes) - WINDOW_WORDS
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        *[F.get(words, i + k) for k in range(WINDOW_WORDS)])))
+        *[F.get(word_hashes, i + k) for k in range(WINDOW_WORDS)])))
 
 
 def _both_windows(table: DataFrame, text: str, place: str) -> DataFrame:
@@ -65,12 +65,14 @@ def _both_windows(table: DataFrame, text: str, place: str) -> DataFrame:
     """
     words = table.withColumns({"plain": template_words(F.col(text), names=False),
                                "template": template_words(F.col(text))})
-    hashes = words.withColumns({"kept": _windows(F.col("plain")), "named": _windows(F.col("template"))})
+    # A word lies in many windows, so it is hashed once and the windows hash those numbers.
+    each = words.withColumns({f"{c}_hashes": F.transform(c, lambda w: F.xxhash64(w)) for c in ("plain", "template")})
+    hashes = each.withColumns({"kept": _windows(F.col("plain_hashes")), "named": _windows(F.col("template_hashes"))})
     size = F.size("kept")
     return (hashes.select("*", F.posexplode(F.concat("kept", F.zip_with(
         "named", "kept", lambda n, k: F.when(n != k, n)))).alias("at", "hash")).filter("hash is not null")
         .withColumns({place: F.col("at") % size, "templated": F.col("at") >= size})
-        .drop("at", "kept", "named"))
+        .drop("at", "kept", "named", "plain_hashes", "template_hashes"))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:

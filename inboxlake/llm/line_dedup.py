@@ -56,7 +56,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES,
         docs["doc_id"].cast("long").alias("doc_id"),
         F.filter(F.transform(F.split(docs["text"], "\n", -1), lambda x, i: F.struct(
             i.alias("line"), F.when(F.trim(x) != "", F.xxhash64(x)).alias("hash"),
-            F.size(F.split(x, " ", -1)).alias("words"))),
+            F.regexp_count(x, F.lit(r"\S++")).alias("words"))),
             lambda x: x["hash"].isNotNull()).alias("lines"))
     lines = lines.select("doc_id", *[F.col(f"lines.{c}").alias(c) for c in ("line", "hash", "words")])
     runs = stored(lines.select("doc_id", "line", F.inline(_runs(F.col("hash"), F.col("words"), run_lines, run_words)))
@@ -74,11 +74,11 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES,
 
 
 def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES,
-                           run_words: int = RUN_WORDS) -> DataFrame:
+                           run_words: int = RUN_WORDS, counts: bool = True) -> DataFrame:
     """``docs`` with repeated runs of lines cut from ``text``; all columns and rows stay.
 
-    The new columns ``n_lines`` and ``n_removed`` come last. A text without repeated
-    lines, a null text included, is unchanged.
+    With ``counts``, the new columns ``n_lines`` and ``n_removed`` come last. A text without
+    repeated lines, a null text included, is unchanged.
     """
     gone = repeated_lines(docs, run_lines, run_words).withColumnRenamed("doc_id", "gone_id")
     joined = docs.join(gone, docs["doc_id"] == gone["gone_id"], "left")
@@ -86,11 +86,11 @@ def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES,
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     text = F.when(removed.isNull(), docs["text"]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    found = [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+             F.coalesce(F.size(removed), F.lit(0)).alias("n_removed")]
     return joined.select(
         *[text.alias(name) if name.lower() == "text" else column
-          for name, column in zip(docs.columns, own_columns(docs))],
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(removed), F.lit(0)).alias("n_removed"))
+          for name, column in zip(docs.columns, own_columns(docs))], *(found if counts else []))
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

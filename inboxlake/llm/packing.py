@@ -132,7 +132,7 @@ def pack(docs: DataFrame, length: Column | None = None, cluster: Column | None =
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document goes in the training sequences, near copies apart."""
-    docs = read_table(spark, source_dir, "documents")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
     found = near_duplicate_components(docs).select(F.col("doc_id").alias("found_id"), "component_id").distinct()
     named = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["found_id"]), "left")
     return pack(named, cluster=F.col("component_id"))

@@ -112,40 +112,32 @@ def binomial_log_tail(k: Column, n: Column, p: Column) -> Column:
 def choose_cutoffs(measured: DataFrame, labels: DataFrame,
                    max_false_rejection: float = MAX_FALSE_REJECTION,
                    max_error: float = MAX_ERROR) -> DataFrame:
-    """``(stratum, rule, cutoff)``: the strictest certified cutoff of each rule and stratum.
-
-    ``measured`` has ``doc_id``, ``stratum`` and the counts. Only documents labelled 1
-    count, since only they can be rejected falsely. A stratum with too few of them
-    certifies no cutoff, and its rules reject nothing.
+    """``(stratum, rule, cutoff)``: the strictest certified cutoffs of every stratum.
+
+    The cutoffs form one fixed list, from the loosest to the strictest, and every step sets
+    all rules at once. The steps are tested in turn and the list ends at the first that
+    fails, so the error is only shared between strata. ``measured`` has ``doc_id``,
+    ``stratum`` and the counts. Only documents labelled 1 count, since only they can be
+    rejected falsely. A stratum with too few of them certifies no step, and its rules
+    reject nothing.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     values = measured.join(good, measured["doc_id"] == good["good_id"]).select(
         "stratum", *[F.expr(measure).alias(name) for name, measure in RULES.items()])
     steps = list(zip(*[sorted(CUTOFFS[name], reverse=True) for name in RULES]))
-    tests = [("", i, [*zip(RULES, step)]) for i, step in enumerate(steps)] + [
-        (name, i, [(name, step[k])]) for k, name in enumerate(RULES) for i, step in enumerate(steps)]
-    counts = values.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*[F.struct(
-        F.lit(name).alias("tested"), F.lit(i).alias("step"),
-        F.count_if(reduce(or_, [F.col(rule) > cutoff for rule, cutoff in cutoffs])).alias("rejected"))
-        for name, i, cutoffs in tests]).alias("tests"))
+    counts = values.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*[
+        F.count_if(reduce(or_, [F.col(rule) > cutoff for rule, cutoff in zip(RULES, step)])) for step in steps])
+        .alias("rejected"))
     strata = measured.select(F.count_distinct("stratum")).first()[0]
-    error = math.log(max_error / max(1, strata))
-    alone, alone_error = max_false_rejection / len(RULES), error - math.log(len(RULES) * len(steps))
-    # Only the number of good documents decides how a stratum is tested, never their values.
-    apart = F.col("n") * math.log1p(-alone) <= alone_error
-    share = F.when(apart, alone).otherwise(max_false_rejection)
-    passed = (F.col("rejected") < share * F.col("n")) & (
-        binomial_log_tail(F.col("rejected"), F.col("n"), share) <= F.when(apart, alone_error).otherwise(error))
-    tested = (counts.select("stratum", "n", F.inline("tests")).filter((F.col("tested") != "") == apart)
-              .withColumn("passed", passed).groupBy("stratum", "tested")
-              .agg(F.max(F.when(F.col("passed"), F.col("step"))).alias("last"),
-                   F.min(F.when(~F.col("passed"), F.col("step"))).alias("failed")))
-    # The joint list ends at its first failure.
-    last = F.when(F.col("tested") == "", F.coalesce(F.col("failed") - 1, "last")).otherwise(F.col("last"))
-    cutoffs = F.array(*[F.struct(F.lit(name).alias("rule"), F.get(F.array(*map(F.lit, column)), last).alias("cutoff"))
-                        for name, column in zip(RULES, zip(*steps))])
-    return (tested.filter(last >= 0).select("stratum", "tested", F.inline(cutoffs))
-            .filter("tested in ('', rule)").select("stratum", "rule", "cutoff"))
+    error, share = math.log(max_error / max(1, strata)), F.lit(max_false_rejection)
+    tested = counts.select("stratum", "n", F.posexplode("rejected").alias("step", "rejected")).withColumn(
+        "passed", (F.col("rejected") < share * F.col("n"))
+        & (binomial_log_tail(F.col("rejected"), F.col("n"), share) <= error))
+    failed = F.min(F.when(~F.col("passed"), F.col("step")))
+    last = tested.groupBy("stratum").agg((F.coalesce(failed, F.lit(len(steps))) - 1).alias("last")).filter("last >= 0")
+    return last.select("stratum", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.get(F.array(*map(F.lit, column)), F.col("last")).alias("cutoff"))
+        for name, column in zip(RULES, zip(*steps))])))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -93,6 +93,14 @@ def test_later_line_runs_go(spark):
     assert line_dedup.without_repeated_lines(docs.filter("false")).count() == 0
 
 
+def test_indented_and_aligned_short_lines_stay(spark):
+    # A lone bracket far to the right, and a table row with wide gaps: few words, however many spaces.
+    texts = [f"{' ' * 55}}}\none {i}\nname{' ' * 60}value\ntwo {i}" for i in range(3)]
+    docs = documents(spark, texts).withColumnRenamed("n", "n_lines")
+    got = line_dedup.without_repeated_lines(docs, counts=False)
+    assert [r.text for r in got.orderBy("doc_id").collect()] == texts and got.columns == docs.columns
+
+
 def test_runs_count_by_lines_or_by_words(spark):
     rng = random.Random(3)
     pool = [" ".join(f"w{i}x{k}" for k in range(n)) for i, n in enumerate([1, 5, 20, 30, 45, 49, 50, 70, 10, 2])]

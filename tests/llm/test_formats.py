@@ -36,6 +36,20 @@ def test_turns_survive_the_template(spark):
     assert rows[3].back[0].text == "1" and all(r.turns is None for r in rows[4:])
 
 
+def test_fields_that_a_layout_does_not_use_are_ignored(spark):
+    # Made-up records with ids, sources and names beside the turns.
+    records = [
+        ({"id": 7, "source": {"name": "x"}, "messages": [{"role": "user", "content": "q", "name": "n"},
+                                                        {"content": "a", "role": "assistant", "weight": 1}]}, "q", "a"),
+        ({"prompt": "p", "completion": "c", "messages": None, "id": "1"}, "p", "c"),
+        ({"prompt": "old", "completion": "old", "messages": [{"role": "user", "content": "q"}]}, "q", None),
+        ({"id": 1, "prompt": "alone"}, None, None)]
+    table = spark.createDataFrame([(i, json.dumps(r[0])) for i, r in enumerate(records)], "i int, j string")
+    got = table.select("i", chat_format.canonical_turns(F.parse_json("j")).alias("turns")).orderBy("i").collect()
+    for row, (_, *want) in zip(got, records):
+        assert [t.text for t in row.turns or []] == [w for w in want if w is not None]
+
+
 @pytest.mark.parametrize("range_bytes", [64, 1000, 1 << 24])
 def test_archives_read_back_at_any_split(spark, scratch, range_bytes):
     rows = [(i, f"http://a.example/{i} \n", t) for i, t in enumerate(odd_texts())] + [(99, None, odd_texts()[3])]

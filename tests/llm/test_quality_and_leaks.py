@@ -81,11 +81,12 @@ def test_cutoffs_need_enough_good_documents(spark):
     measured = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 2990, "much").otherwise("little").alias("stratum"),
         F.lit(100).alias("n_words"), F.lit(0).alias("n_repeat_words"), F.lit(0).alias("n_dup_lines"),
-        F.when(F.col("id") % 100 == 0, 30).otherwise(0).alias("n_symbols"))
+        F.when(F.col("id") % 30 == 0, 30).otherwise(0).alias("n_symbols"))
     labels = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
     found = {(r.stratum, r.rule): r.cutoff for r in quality_rules.choose_cutoffs(measured, labels).collect()}
-    assert found[("much", "symbols_per_word")] == 0.5  # a hundredth of the good texts lies at 0.3
-    assert found[("much", "repeated_word_share")] == 0.02
+    # One in thirty good texts lies at 0.3, so the step with 0.2 fails and ends the list for all rules.
+    assert found == {("much", "symbols_per_word"): 0.5, ("much", "repeated_word_share"): 0.3,
+                     ("much", "duplicate_lines_per_word"): 0.1}
     assert not any(stratum == "little" for stratum, _ in found)
 
 
