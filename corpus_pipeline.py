@@ -19,7 +19,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut runs of lines that occurred in an earlier document."""
-    return line_dedup.without_repeated_lines(docs).select(*docs.columns)
+    return line_dedup.without_repeated_lines(docs, counts=False)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -47,7 +47,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents."""
+    """Apply all stages to the documents, and return where each piece of what is left was packed.
+
+    Null and empty texts, repeated rows and further columns of ``documents`` pass through
+    the stages like all others; an empty table gives an empty result.
+    """
     docs = read_table(spark, source_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
