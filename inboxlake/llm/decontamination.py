@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from inboxlake.llm.tables import id_and_text, own_columns, read_table, stored
 
+#: A power of two.
 WINDOW_WORDS = 8
 #: Fewest words of a benchmark window that are not placeholders.
 PLAIN_WORDS = 4
@@ -28,7 +29,8 @@ RUN_WORDS = 13
 MAX_DRIFT = 8
 #: Least share of placeholder values that are replaced consistently.
 MIN_CONSISTENCY = 0.8
-#: Benchmark windows are broadcast up to this number (about 24 bytes each), joined by shuffle beyond it.
+#: Benchmark windows, and ids of documents with matches, are broadcast up to this number (24 bytes each at
+#: most) and joined by shuffle beyond it.
 MAX_BROADCAST_WINDOWS = 1_000_000
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l gal s sec min h hr hrs "
          "seconds minutes hours days weeks months years meters metres miles grams kilograms liters litres "
@@ -42,20 +44,31 @@ def template_words(text: Column, values: bool = False, names: bool = True) -> Co
     ``values``, each placeholder is followed by the text that it stands for. The number
     of words depends on neither, nor on the case of the text.
     """
+    # The start of a word is checked behind its first character, which few places get to.
     keep = (lambda mark, group: f"{mark}${group}") if values else (lambda mark, _: mark)
     words = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")
-    words = F.regexp_replace(words, rf"(?<!\S)(\d+) ?((?i:{'|'.join(UNITS)}))(?!\S)",
+    words = F.regexp_replace(words, rf"(\d(?<!\S.)\d*) ?((?i:{'|'.join(UNITS)}))(?!\S)",
                              f"{keep('#', 1)} {keep('%', 2)}")
-    words = F.regexp_replace(words, r"(?<!\S)(\d\S*)", keep("#", 1))
+    words = F.regexp_replace(words, r"(\d(?<!\S.)\S*)", keep("#", 1))
     if names:
-        words = F.regexp_replace(words, r"(?<!\S)(\p{Lu}\S*)", keep("@", 1))
+        words = F.regexp_replace(words, r"(\p{Lu}(?<!\S.)\S*)", keep("@", 1))
     return F.split(F.lower(F.trim(words)), " ")
 
 
-def _windows(word_hashes: Column) -> Column:
-    last = F.size(word_hashes) - WINDOW_WORDS
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        *[F.get(word_hashes, i + k) for k in range(WINDOW_WORDS)])))
+def _with_windows(table: DataFrame, words: str, name: str) -> DataFrame:
+    """``table`` with the hashes of all windows of a column of words, none if there are too few.
+
+    Words are hashed first, then pairs of neighbours, then pairs of pairs, up to whole windows.
+    """
+    table = table.withColumn(name, F.transform(words, lambda w: F.xxhash64(w)))
+    width = 1
+    while width < WINDOW_WORDS:
+        size = F.size(name)
+        table = table.withColumn(name, F.zip_with(
+            F.slice(name, 1, F.greatest(size - width, F.lit(0))), F.slice(name, width + 1, size),
+            lambda a, b: F.xxhash64(a, b)))
+        width *= 2
+    return table
 
 
 def _both_windows(table: DataFrame, text: str, place: str) -> DataFrame:
@@ -65,14 +78,12 @@ def _both_windows(table: DataFrame, text: str, place: str) -> DataFrame:
     """
     words = table.withColumns({"plain": template_words(F.col(text), names=False),
                                "template": template_words(F.col(text))})
-    # A word lies in many windows, so it is hashed once and the windows hash those numbers.
-    each = words.withColumns({f"{c}_hashes": F.transform(c, lambda w: F.xxhash64(w)) for c in ("plain", "template")})
-    hashes = each.withColumns({"kept": _windows(F.col("plain_hashes")), "named": _windows(F.col("template_hashes"))})
+    hashes = _with_windows(_with_windows(words, "plain", "kept"), "template", "named")
     size = F.size("kept")
     return (hashes.select("*", F.posexplode(F.concat("kept", F.zip_with(
         "named", "kept", lambda n, k: F.when(n != k, n)))).alias("at", "hash")).filter("hash is not null")
         .withColumns({place: F.col("at") % size, "templated": F.col("at") >= size})
-        .drop("at", "kept", "named", "plain_hashes", "template_hashes"))
+        .drop("at", "kept", "named"))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -149,7 +160,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.size(F.array_distinct(F.flatten("matches.places"))) / F.col("n_windows"),
             F.size(F.array_distinct(F.flatten("matches.in_template"))) / F.nullif(F.col("n_template"), F.lit(0))))
         .filter((F.col("coverage") >= MIN_COVERAGE) | (F.col("run") >= RUN_WORDS)), "benchmark-matches")
-    words = (aligned.join(benchmark_items(benchmark), "item_key").join(text, "doc_id")
+    # Only the texts with matches are needed again, so the others are left out before any shuffle.
+    matched = aligned.select("doc_id").distinct()
+    if matched.count() <= MAX_BROADCAST_WINDOWS:
+        matched = F.broadcast(matched)
+    texts = text.join(matched, "doc_id", "left_semi")
+    words = (aligned.join(benchmark_items(benchmark), "item_key").join(texts, "doc_id")
              .withColumn("words", F.array(F.struct(template_words(F.col("item"), True).alias("a"),
                                                    template_words(F.col("text"), True).alias("b")))))
 
