@@ -28,7 +28,14 @@ from inboxlake.runtime import new_run_dir, table_path
 from inboxlake.sources.sync import read_sync
 from inboxlake.sources.tables import replace_table, stored
 
+
+def _time_or_blank(v: Column, *keys: str, strict: bool = True) -> Column:
+    """A timestamp; empty text gives NULL."""
+    return F.when(J.as_string(v, *keys, strict=strict) != "", J.as_timestamp(v, *keys, strict=strict))
+
+
 _CASTS = {
+    "time_or_blank": _time_or_blank,
     "string": J.as_string,
     "int": J.as_int,
     "float": J.as_float,
@@ -38,14 +45,14 @@ _CASTS = {
 
 _SPARK_TYPES = {
     "string": "string", "int": "bigint", "float": "double", "boolean": "boolean",
-    "timestamp": "timestamp_ntz", "key": "bigint",
+    "timestamp": "timestamp_ntz", "time_or_blank": "timestamp_ntz", "key": "bigint",
 }
 
 
 @dataclass(frozen=True)
 class ModelColumn:
     name: str
-    kind: str  # string, int, float, boolean, timestamp or key (content key of an object)
+    kind: str  # string, int, float, boolean, timestamp, time_or_blank or key (content key of an object)
     path: tuple[str, ...]
 
 
