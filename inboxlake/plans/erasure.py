@@ -59,11 +59,28 @@ def former_members(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def without_people(table: DataFrame, about: PersonalTable, ids: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The rows that name none of the people, unchanged; rows that name nobody stay."""
+    """The rows of a stored table that name none of the people, unchanged; rows that name nobody stay.
+
+    Only names and row numbers are shuffled to find the people's rows, never whole rows.
+    The rows found are marked in bitmaps, one bit per row of a file, which are small enough
+    to be sent to all tasks.
+    """
     person, address = about.person(table)
-    known = table.withColumn("_person", person).withColumn("_address", F.lower(F.trim(address)))
-    return known.join(ids.select(F.col("member_id").alias("_person")), "_person", "left_anti") \
-        .join(addresses.select(F.col("address").alias("_address")), "_address", "left_anti").select(*table.columns)
+    place = [F.col("_metadata.file_path").alias("_file"), (F.col("_metadata.row_index") + 1).alias("_row")]
+    names = table.select(*place, F.explode(F.array(
+        F.struct(F.lit("id").alias("_kind"), person.alias("_name")),
+        F.struct(F.lit("address").alias("_kind"), F.lower(F.trim(address)).alias("_name")))).alias("_n")) \
+        .select("_file", "_row", "_n.*").where(F.col("_name").isNotNull())
+    people = ids.select(F.lit("id").alias("_kind"), F.col("member_id").alias("_name")).unionByName(
+        addresses.select(F.lit("address").alias("_kind"), F.col("address").alias("_name")))
+    marked = names.join(people, ["_kind", "_name"], "left_semi") \
+        .groupBy("_file", F.bitmap_bucket_number("_row").alias("_bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_row")).alias("_bits"))
+    bit = F.bitmap_bit_position("_row")
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return table.select("*", *place).withColumn("_bucket", F.bitmap_bucket_number("_row")) \
+        .join(F.broadcast(marked), ["_file", "_bucket"], "left") \
+        .where(F.col("_bits").isNull() | (F.getbit(byte, (bit % 8).cast("int")) == 0)).select(*table.columns)
 
 
 def erase_former_members(spark: SparkSession, root: str,

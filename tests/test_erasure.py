@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from inboxlake.plans import erasure
 
@@ -69,3 +70,27 @@ def test_a_failed_run_finds_the_same_people_again(spark, root, monkeypatch):
     erased = {r.table_name: r.rows_erased for r in erasure.erase_former_members(spark, root).collect()}
     assert erased == {"member_sync": 3, "activity_sync": 0, "unsubscribe_sync": 0, "email_activity": 0}
     assert "gone" not in stored_text(spark, root)
+
+
+def test_whole_rows_are_not_shuffled_and_every_row_place_is_found(spark, scratch):
+    """People behind each other, in more rows than one bitmap has, over several files."""
+    n = 70_000
+    rows = spark.range(0, n, 1, 2).select(
+        F.concat(F.lit("p"), F.col("id") % 7).alias("email_id"),
+        F.concat(F.lit(" A"), F.col("id") % 11, F.lit("@example.com")).alias("email_address"), "id")
+    rows.write.parquet(f"{scratch}/events")
+    table = spark.read.parquet(f"{scratch}/events")
+    ids = spark.createDataFrame([("p3",), ("a5@example.com",)], "member_id string")
+    addresses = spark.createDataFrame([("a5@example.com",), ("p1",)], "address string")
+    about = erasure.PersonalTable("events", "email_id", raw=False)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more people than fit a broadcast
+    try:
+        kept = erasure.without_people(table, about, ids, addresses)
+        assert [r.id for r in kept.orderBy("id").collect()] == [i for i in range(n) if i % 7 != 3 and i % 11 != 5]
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(_kind" in line]
+    assert shuffled and "BroadcastHashJoin [_file" in plan
+    assert "hashpartitioning(_person" not in plan and "hashpartitioning(_address" not in plan
