@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,17 +37,33 @@ BLOCKS_PER_TASK = 8
 LANES = 4096
 _SCALE = 20  # frequencies add up to 2 ** _SCALE
 _LOW = np.uint64(1 << 31)
-_CACHED_WORDS = 1_200_000
 _WORD = np.dtype("<u4")
-_TEXTS_AT_ONCE = 500
+_BYTES_AT_ONCE = 20_000_000
+_WORDS_AT_ONCE = 10_000  # the tokenizer needs far more memory than the ids
+
+
+# A space behind other white space, or white space at either end.
+_SPACE = r"[\s\v\x1c-\x1f\x85\p{Z}]"
+_WHOLE = rf"{_SPACE} |^{_SPACE}| \n?$"
+# Letters and digits, then what begins with punctuation or a new line.
+_CUT = r"^(?P<head>[\p{L}\p{N}]+)(?P<tail>[\n!-/:-@\[-`{-~](?s:.*))$"
+
+
+def _pick(ids: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the pieces with these codes, one piece after another, and the end of each."""
+    sizes = np.diff(ends, prepend=0)[codes]
+    out = np.cumsum(sizes)
+    places = np.repeat(ends[codes] - out, sizes)
+    places += np.arange(len(places))
+    return ids[places], out
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE file, keeping the ids of words already seen.
+    """Encodes texts with a byte-level BPE file, each distinct word of a batch once.
 
     The tokenizer never joins a word with the space behind it, so a text without doubled
-    white space is the sum of its words. Other texts are encoded as a whole. The first
-    word of a text, which follows no space, is kept under its name behind a space.
+    white space is the sum of its words. Other texts are encoded as a whole. Letters and
+    digits never join punctuation behind them, so words are cut there too.
     """
 
     def __init__(self, path: str):
@@ -55,45 +71,61 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.seen: dict[str, bytes] = {}
-        self.whole = re.compile(r"\s |^\s| $").search
-        self.head = re.compile(r"[^\W_]+(?=[\n!-/:-@\[-`{-~])").match
         names = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(names.values()) + 1, bool)
         self.after_space[[i for name, i in names.items() if name.startswith("\u0120")]] = True
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text; words not seen before are encoded once for all texts."""
-        split = [None if self.whole(t) else t.split(" ") for t in texts]
-        for words in filter(None, split):
-            words[0] = f" {words[0]}"
-        if len(self.seen) > _CACHED_WORDS:
-            self.seen.clear()
-        self._learn(set().union(*filter(None, split)).difference(self.seen))
-        for text, words in zip(texts, split):
-            if words is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _WORD)
-            else:
-                yield np.frombuffer(b"".join(map(self.seen.__getitem__, words)), _WORD)
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words. Letters and digits never join punctuation behind them, so words are cut there."""
-        cut = {w: found.end() for w in new if (found := self.head(w))}
-        heads = {w[:cut.get(w, len(w))] for w in new}.difference(self.seen)
-        firsts = {w for w in heads if w[:1] == " "}
-        alone = list({w[end:] for w, end in cut.items()} | {w[1:] for w in firsts})
-        ids = {s: array("I", e.ids).tobytes()
-               for s, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False))}
-        self.seen.update((w, ids[w[1:]]) for w in firsts)
-        # One text of all other words is encoded faster than each alone; a space begins each word's ids.
-        others = list(heads - firsts)
-        [joined] = self.tokenizer.encode_batch_fast(["".join(f" {w}" for w in others)], add_special_tokens=False)
-        joined = np.array(joined.ids, _WORD)
-        starts, joined = np.flatnonzero(self.after_space[joined]) * _WORD.itemsize, joined.tobytes()
-        for w, start, end in zip(others, starts.tolist(), [*starts[1:].tolist(), len(joined)], strict=True):
-            self.seen[w] = joined[start:end]
-        for w, end in cut.items():
-            self.seen[w] = self.seen[w[:end]] + ids[w[end:]]
+        """The ids of each text."""
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, _WHOLE)
+        by_words = iter(self._by_words(column.filter(pc.invert(whole))))
+        for text, as_whole in zip(texts, whole.to_pylist()):
+            yield np.array(self._ids([text])[0], _WORD) if as_whole else next(by_words)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of texts that are the sum of their words."""
+        if not len(texts):
+            return []
+        split = pc.split_pattern(texts, " ")
+        words, bounds = split.values, split.offsets.to_numpy()
+        is_first = np.zeros(len(words), bool)
+        is_first[bounds[:-1]] = True
+        later = words.filter(pa.array(~is_first)).dictionary_encode()
+        cut = pc.extract_regex(later.dictionary, _CUT)
+        behind_space = pc.coalesce(pc.struct_field(cut, "head"), later.dictionary).dictionary_encode()
+        # No space comes before the first word of a text, nor before what was cut off.
+        tails = pc.coalesce(pc.struct_field(cut, "tail"), pa.scalar("", pa.large_string()))
+        alone = pa.concat_arrays([tails, words.filter(pa.array(is_first))]).dictionary_encode()
+        ids, ends = self._pieces(behind_space.dictionary.to_pylist(), alone.dictionary.to_pylist())
+
+        # A word is a piece behind a space and one without; the last piece is empty.
+        pieces = np.full((len(alone), 2), len(ends) - 1)
+        pieces[:len(tails), 0] = behind_space.indices
+        pieces[:, 1] = alone.indices.to_numpy() + len(behind_space.dictionary)
+        ids, ends = _pick(ids, ends, pieces.ravel())
+        codes = np.empty(len(words), np.int64)
+        codes[~is_first] = later.indices
+        codes[is_first] = np.arange(len(tails), len(alone))
+        ids, ends = _pick(ids, ends[1::2], codes)
+        return np.split(ids, ends[bounds[1:-1] - 1])
+
+    def _pieces(self, behind_space: list[str], alone: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and an empty one, and the end of each."""
+        # One text of many words is encoded faster than each alone; a space begins each word's ids.
+        parts = (behind_space[i:i + _WORDS_AT_ONCE] for i in range(0, len(behind_space), _WORDS_AT_ONCE))
+        joined = np.concatenate([np.empty(0, _WORD), *(
+            np.array(self._ids(["".join(f" {w}" for w in part)])[0], _WORD) for part in parts)])
+        starts = np.flatnonzero(self.after_space[joined])
+        if len(starts) != len(behind_space):
+            raise ValueError("this tokenizer does not begin each word at its space")
+        others = self._ids(alone)
+        ids = np.concatenate([joined, np.fromiter(chain.from_iterable(others), _WORD)])
+        sizes = [*np.diff(starts, append=len(joined)), *map(len, others), 0]
+        return ids, np.cumsum(sizes)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -212,7 +244,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str) -> DataFrame
                                    ["path", "n_ids", "first_doc", "last_doc"])
 
         for b in batches:
-            for part in (b.slice(i, _TEXTS_AT_ONCE) for i in range(0, len(b), _TEXTS_AT_ONCE)):
+            groups = np.cumsum(pc.binary_length(b["text"]), dtype=np.int64) // _BYTES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(b)]
+            for part in (b.slice(i, j - i) for i, j in pairwise(cuts)):
                 for doc_id, own in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     doc_ids.append(doc_id)
                     ids.append(np.append(own, _WORD.type(END_ID)))

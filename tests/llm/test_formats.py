@@ -100,6 +100,20 @@ def test_words_add_up_to_the_ids_of_the_text():
             assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_an_encoder_keeps_no_words_and_knows_all_white_space():
+    encoder = token_store.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def held():
+        return sum(len(v) for v in vars(encoder).values() if hasattr(v, "__len__"))
+
+    before = held()
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [t for c in blanks for t in (f"one{c} two", f"{c}one two", f"one two {c}", f"one {c}two{c}", c)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    assert held() == before
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, scratch):
     from tokenizers import Tokenizer
 
